@@ -30,7 +30,7 @@ def default_buckets(df: DataFrame) -> int:
     return max(1, min(n, 4096))
 
 
-def _with_bucket(df: DataFrame, key: Column, buckets: int) -> DataFrame:
+def with_range_bucket(df: DataFrame, key: Column, buckets: int) -> DataFrame:
     """Add ``_bucket``: the number of bounds strictly below ``key`` (a double)."""
     key = key.cast("double")
     if buckets <= 1:
@@ -61,7 +61,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], key: Column, name:
     deterministic result.
     """
     b = buckets or default_buckets(df)
-    staged = _with_bucket(df, key, b)
+    staged = with_range_bucket(df, key, b)
     offsets = F.broadcast(_bucket_offsets(staged, descending=False))
     local = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order))
     start = start if isinstance(start, Column) else F.lit(start)
@@ -78,7 +78,7 @@ def global_rank(df: DataFrame, value: str, name: str, buckets: int | None = None
     """
     b = buckets or default_buckets(df)
     nulls_key = F.when(F.col(value).isNull(), F.lit(float("-inf"))).otherwise(F.col(value).cast("double"))
-    staged = _with_bucket(df, nulls_key, b)
+    staged = with_range_bucket(df, nulls_key, b)
     offsets = F.broadcast(_bucket_offsets(staged, descending=True))
     local = F.rank().over(Window.partitionBy(_BUCKET).orderBy(F.desc_nulls_last(value)))
     return (staged.withColumn("_local", local)
@@ -94,7 +94,7 @@ def global_neighbours(df: DataFrame, order: Sequence[Column], key: Column, value
     Null at the two ends of the whole table.  ``order`` must be total.
     """
     b = buckets or default_buckets(df)
-    staged = _with_bucket(df, key, b)
+    staged = with_range_bucket(df, key, b)
     w = Window.partitionBy(_BUCKET).orderBy(*order)
     staged = (staged.withColumn("_rn", F.row_number().over(w))
               .withColumn("_lag", F.lag(value).over(w))
