@@ -59,4 +59,4 @@ def whole_number(v: Column) -> Column:
 
 def iso_date(v: Column) -> Column:
     """year-month-day with dashes as a DATE (invalid calendar dates give null)."""
-    return F.when(v.rlike(DATE_PATTERN), F.try_to_date(v, F.lit("yyyy-M-d")))
+    return F.when(v.rlike(DATE_PATTERN), F.try_to_date(v, "yyyy-M-d"))
