@@ -282,3 +282,11 @@ def apply_requests(requests: DataFrame, products: DataFrame, categories: DataFra
 def insert_missing(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Insert the ``rows`` whose ``key`` is absent from ``target``; existing rows stay untouched."""
     return target.unionByName(rows.join(target.select(key), key, "left_anti"), allowMissingColumns=True)
+
+
+def seed_report(target: DataFrame, rows: DataFrame, key: str, target_name: str) -> DataFrame:
+    """For each seed row: target, id and whether ``insert_missing`` inserts it (its id is absent)."""
+    present = target.select(F.col(key)).distinct().withColumn("_present", F.lit(True))
+    return (rows.select(key).join(present, key, "left")
+            .select(F.lit(target_name).alias("target"), F.col(key).cast("long").alias("id"),
+                    (~F.coalesce("_present", F.lit(False))).alias("inserted")))
