@@ -64,11 +64,11 @@ def top_products_monthly(lines: DataFrame, phi: float = 0.01) -> DataFrame:
     """
     known = lines.where(F.col("product_name").isNotNull() & F.col("order_date").isNotNull())
     month = period_start(F.to_date("order_date"), MONTHLY)
-    per_name = known.groupBy(month.alias("period_start"), "product_name").agg(F.sum("quantity").alias("q"))
-    per_month = per_name.groupBy("period_start").agg(F.sum("q").alias("Q"))
+    per_name = known.groupBy(month.alias("period_start"), "product_name").agg(F.sum("quantity").alias("name_qty"))
+    per_month = per_name.groupBy("period_start").agg(F.sum("name_qty").alias("month_qty"))
     return (per_name.join(per_month, "period_start")
-            .where(F.col("q") >= F.lit(phi) * F.col("Q"))
-            .select("period_start", "product_name", F.col("q").cast("long").alias("est_quantity")))
+            .where(F.col("name_qty") >= F.lit(phi) * F.col("month_qty"))
+            .select("period_start", "product_name", F.col("name_qty").cast("long").alias("est_quantity")))
 
 
 def line_revenue_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
