@@ -44,6 +44,26 @@ def entries(landed: DataFrame, channel: str = "inbox") -> DataFrame:
             .withColumn("stem", F.regexp_replace(name, r"\.[^.]*$", "")))
 
 
+LANDED_SCHEMA = ("path string, modification_time timestamp_ntz, length long, content binary, channel string, "
+                 "declared_type string, http_status int")
+
+
+def _as_landed(listing: DataFrame) -> DataFrame:
+    return listing.select(F.col("path"), F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+                          F.col("length"), F.col("content"), F.lit("inbox").alias("channel"),
+                          F.lit(None).cast("string").alias("declared_type"), F.lit(None).cast("int").alias("http_status"))
+
+
+def landed_from_folder(spark, inbox: str) -> DataFrame:
+    """The files of one landing folder (no recursion) in the landing-table shape."""
+    return _as_landed(spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(inbox))
+
+
+def landed_stream(spark, inbox: str) -> DataFrame:
+    """New files of a landing folder as a stream, in the landing-table shape."""
+    return _as_landed(spark.readStream.format("binaryFile").load(inbox))
+
+
 def file_entries(landed: DataFrame) -> DataFrame:
     """Inbox entries whose suffix is csv or json in any case, with ``format`` set."""
     e = entries(landed, "inbox")
