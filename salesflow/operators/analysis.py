@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.periods import DAILY, MONTHLY, period_start
+from ..io import cut_lineage
 from .ordering import global_neighbours, global_rank
 from .sales import period_totals
 
@@ -30,7 +31,8 @@ def sales_analysis(lines: DataFrame, start, end) -> DataFrame:
               .agg(F.sum("quantity").cast("long").alias("total_quantity"),
                    F.sum("line_revenue").cast("decimal(18,2)").alias("total_revenue"),
                    F.avg(F.col("unit_price").cast("double")).alias("avg_price")))
-    ranked = global_rank(groups, "total_revenue", "revenue_rank")
+    # The groups are read three times (two sets of range bounds and the result): materialise them once.
+    ranked = global_rank(cut_lineage(groups), "total_revenue", "revenue_rank")
     order = [F.col("order_date"), F.col("product_name"), F.col("category_name")]
     out = global_neighbours(ranked, order, timestamp_key(F.col("order_date")), "total_revenue",
                             "prev_period_revenue", "next_period_revenue")

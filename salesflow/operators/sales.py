@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import line_revenue, mean_to_cents
 from ..functions.periods import GRAINS, MONTHLY, period_end_of, with_periods
+from ..io import cut_lineage
 
 KEY = ["period_type", "period_start"]
 SUMMARY_COLUMNS = ["period_type", "period_start", "period_end", "total_quantity", "total_revenue",
@@ -96,7 +97,12 @@ def top_category(lines: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
 
 
 def summaries_from_facts(facts: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
-    """Summary rows for every period of ``grains`` that has a line with a known category."""
+    """Summary rows for every period of ``grains`` that has a line with a known category.
+
+    Totals, top product and top category are three aggregates over the same facts; the facts are
+    materialised once in the checkpoint folder so the order lines are read and joined a single time.
+    """
+    facts = cut_lineage(facts)
     totals = _totals(facts, grains)
     prod = _top(facts, "product_name", "top_selling_product", grains).drop("top_quantity")
     cat = _top(facts, "category_name", "top_selling_category", grains).drop("top_quantity")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.periods import DAILY, GRAINS, MONTHLY, QUARTERLY, YEARLY, periods_of
+from ..io import cut_lineage
 from .sales import KEY, SUMMARY_COLUMNS, daily_facts, summaries_from_facts
 
 
@@ -93,11 +94,19 @@ def touched_periods(changes: DataFrame, orders: DataFrame) -> DataFrame:
 def refresh_rows(lines: DataFrame, touched: DataFrame) -> DataFrame:
     """Fresh summary rows of the ``touched`` periods, from all of their lines.
 
-    Lines are first narrowed to the touched years (a small semi-join), so only those years are
-    aggregated.
+    Lines are first narrowed to the range of touched years (pushed to the scan) and then to the
+    touched years themselves (a small semi-join), so only those years are aggregated.
     """
+    touched = cut_lineage(touched.select(*KEY))
     years = touched.where(F.col("period_type") == YEARLY).select(F.col("period_start").alias("_y"))
-    dated = lines.where(F.col("order_date").isNotNull()).withColumn("_y", F.trunc(F.to_date("order_date"), "year"))
+    first, last = years.agg(F.min("_y"), F.max("_y")).first()
+    if first is None:
+        return summaries_from_facts(daily_facts(lines.limit(0)), GRAINS)
+    # The year range reaches the Parquet scan (row groups outside it are skipped); the semi-join then
+    # keeps only the touched years inside the range.
+    ranged = lines.where((F.col("order_date") >= F.lit(dt.datetime(first.year, 1, 1)))
+                         & (F.col("order_date") < F.lit(dt.datetime(last.year + 1, 1, 1))))
+    dated = ranged.withColumn("_y", F.trunc(F.to_date("order_date"), "year"))
     facts = daily_facts(dated.join(years, "_y", "left_semi").drop("_y"))
     return summaries_from_facts(facts, GRAINS).join(touched.select(*KEY), KEY, "left_semi")
 
