@@ -83,10 +83,15 @@ def line_revenue_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame
             .select("period_start", "n_lines", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
 
 
-def distinct_buyers_monthly(orders: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """Orders per month and an estimate of distinct customer ids (HyperLogLog++, relative sd ``rsd``)."""
+def distinct_buyers_monthly(orders: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Orders per month and an estimate of distinct customer ids.
+
+    Uses mergeable HLL sketches (``hll_sketch_agg``) with 2^16 buckets: relative standard error about
+    0.4%, exact while a month's count is small.  Sketches are partially aggregated per task, so a
+    customer with many orders costs nothing extra.
+    """
     month = period_start(F.to_date("order_date"), MONTHLY)
     return (orders.where(F.col("order_date").isNotNull())
             .groupBy(month.alias("period_start"))
             .agg(F.count(F.lit(1)).alias("n_orders"),
-                 F.approx_count_distinct("customer_id", rsd).alias("est_buyers")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("est_buyers")))
