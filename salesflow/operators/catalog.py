@@ -91,8 +91,9 @@ def add_products(adds: DataFrame, categories: DataFrame, suppliers: DataFrame, l
     bad = (r.where(~F.col("_ok")).withColumn("new_id", F.lit(None).cast("long"))
            .withColumn("product_code", F.lit(None).cast("string")).withColumn("status", F.lit(INVALID)))
     cols = [c for c in adds.columns if c not in ("product_id", "units_in_stock", "reorder_level")]
-    out = ok.select(*cols, "units_in_stock", "reorder_level", "new_id", "product_code", "status").unionByName(
-        bad.select(*cols, "units_in_stock", "reorder_level", "new_id", "product_code", "status"))
+    keep = [*cols, F.col("product_id").alias("given_id"), "units_in_stock", "reorder_level", "new_id",
+            "product_code", "status"]
+    out = ok.select(*keep).unionByName(bad.select(*keep))
     return (out.withColumn("product_id", F.col("new_id")).drop("new_id")
             .withColumn("units_in_stock", F.coalesce("units_in_stock", F.lit(0).cast("long")))
             .withColumn("reorder_level", F.coalesce("reorder_level", F.lit(0).cast("long"))))
@@ -270,7 +271,8 @@ def apply_requests(requests: DataFrame, products: DataFrame, categories: DataFra
     other = (reqs.where(~F.col("action").isin("ADD", "UPDATE", "DELETE") | F.col("action").isNull())
              .select("seq", "action", "product_id", F.lit(INVALID).alias("status"),
                      F.lit(None).cast("string").alias("product_code")))
-    outcomes = (adds.select("seq", F.lit("ADD").alias("action"), "product_id", "status", "product_code")
+    outcomes = (adds.select("seq", F.lit("ADD").alias("action"),
+                            F.coalesce("product_id", "given_id").alias("product_id"), "status", "product_code")
                 .unionByName(ups.select("seq", F.lit("UPDATE").alias("action"), "product_id", "status",
                                         F.lit(None).cast("string").alias("product_code")))
                 .unionByName(del_out.select("seq", F.lit("DELETE").alias("action"), "product_id", "status",

@@ -50,20 +50,20 @@ def _parents_ok(rows: DataFrame, categories: DataFrame, suppliers: DataFrame) ->
 def product_candidates(records: DataFrame, categories: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Product records (already routed or declared as products) with converted columns and a reason."""
     checked = records.withColumn("reason", R._first_failure(R.product_row_checks()))
-    rows = checked.select(*R.RECORD_KEY, "reason", *R.product_columns(), "fields")
+    rows = checked.select(*R.RECORD_KEY, "format", "reason", *R.product_columns(), "fields")
     good = _parents_ok(rows.where(F.col("reason").isNull()).drop("reason"), categories, suppliers)
     return rows.where(F.col("reason").isNotNull()).unionByName(good)
 
 
 def customer_candidates(records: DataFrame) -> DataFrame:
     checked = records.withColumn("reason", R._first_failure(R.customer_row_checks()))
-    return checked.select(*R.RECORD_KEY, "reason", *R.customer_columns(), "fields")
+    return checked.select(*R.RECORD_KEY, "format", "reason", *R.customer_columns(), "fields")
 
 
 def employee_candidates(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Employee records converted and checked, then accepted first-come on id and email."""
     checked = records.withColumn("reason", R._first_failure(R.employee_row_checks()))
-    rows = checked.select(*R.RECORD_KEY, "reason", *R.employee_columns(), "fields")
+    rows = checked.select(*R.RECORD_KEY, "format", "reason", *R.employee_columns(), "fields")
     good = rows.where(F.col("reason").isNull())
     ranked = R.first_wins(good, stored, LOAD_ORDER)
     ranked = ranked.withColumn("reason", F.when(~F.col("accepted"), F.lit("duplicate_key"))).drop("accepted")
@@ -98,13 +98,13 @@ def inbox_run(landed: DataFrame, products: DataFrame, customers: DataFrame, empl
     rejected = (routed.where(F.col("entity") == "rejected")
                 .select(*R.RECORD_KEY, "format", "entity", F.lit("no_matching_rule").alias("reason"), "fields")
                 .unionByName(prods.where(F.col("reason").isNotNull())
-                             .select(*R.RECORD_KEY, F.lit("json").alias("format"), F.lit("product").alias("entity"),
+                             .select(*R.RECORD_KEY, "format", F.lit("product").alias("entity"),
                                      "reason", "fields"))
                 .unionByName(custs.where(F.col("reason").isNotNull())
-                             .select(*R.RECORD_KEY, F.lit("json").alias("format"), F.lit("customer").alias("entity"),
+                             .select(*R.RECORD_KEY, "format", F.lit("customer").alias("entity"),
                                      "reason", "fields"))
                 .unionByName(emps.where(F.col("reason").isNotNull())
-                             .select(*R.RECORD_KEY, F.lit("csv").alias("format"), F.lit("employee").alias("entity"),
+                             .select(*R.RECORD_KEY, "format", F.lit("employee").alias("entity"),
                                      "reason", "fields")))
     loaded = (new_products.select(*ENTRY_KEY).unionByName(new_customers.select(*ENTRY_KEY))
               .unionByName(new_employees.select(*ENTRY_KEY))
@@ -136,11 +136,11 @@ def api_run(landed: DataFrame, categories: DataFrame, suppliers: DataFrame, firs
 
     prod_recs = R._with_checks(recs.where(F.col("declared_type") == "products"), R.product_rule())
     prods = product_candidates(prod_recs.where("is_valid").drop("is_valid", "reason"), categories, suppliers)
-    prods = prods.unionByName(prod_recs.where(~F.col("is_valid")).select(*R.RECORD_KEY, "reason", *R.product_columns(),
+    prods = prods.unionByName(prod_recs.where(~F.col("is_valid")).select(*R.RECORD_KEY, "format", "reason", *R.product_columns(),
                                                                          "fields"), allowMissingColumns=True)
     cust_recs = R._with_checks(recs.where(F.col("declared_type") == "customers"), R.customer_rule())
     custs = customer_candidates(cust_recs.where("is_valid").drop("is_valid", "reason"))
-    custs = custs.unionByName(cust_recs.where(~F.col("is_valid")).select(*R.RECORD_KEY, "reason", *R.customer_columns(),
+    custs = custs.unionByName(cust_recs.where(~F.col("is_valid")).select(*R.RECORD_KEY, "format", "reason", *R.customer_columns(),
                                                                          "fields"), allowMissingColumns=True)
     new_products = _number(prods.where(F.col("reason").isNull()), "product_id", first_product_id)
     new_customers = _number(custs.where(F.col("reason").isNull()), "customer_id", first_customer_id)
