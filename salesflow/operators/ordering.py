@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,17 +32,23 @@ def default_buckets(df: DataFrame) -> int:
 
 
 def with_range_bucket(df: DataFrame, key: Column, buckets: int) -> DataFrame:
-    """Add ``_bucket``: the number of bounds strictly below ``key`` (a double)."""
-    key = key.cast("double")
+    """Add ``_bucket``: the index of the quantile range holding ``key`` (a number; null counts as lowest).
+
+    The range is found by a binary search over the bounds in the JVM (``Bucketizer``), so a row costs
+    O(log buckets) comparisons.
+    """
+    key = F.coalesce(key.cast("double"), F.lit(float("-inf")))
     if buckets <= 1:
         return df.withColumn(_BUCKET, F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.select(F.percentile_approx(key, probs, 10000).alias("b")).first()["b"]
-    bounds = sorted(set(b for b in (bounds or []) if b is not None))
+    bounds = sorted(set(float(b) for b in (bounds or []) if b is not None and b not in (float("inf"), float("-inf"))))
     if not bounds:
         return df.withColumn(_BUCKET, F.lit(0))
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    return df.withColumn(_BUCKET, F.coalesce(F.size(F.filter(arr, lambda b: b < key)), F.lit(0)))
+    splits = [float("-inf"), *bounds, float("inf")]
+    staged = df.withColumn("_bucket_key", key)
+    cut = Bucketizer(splits=splits, inputCol="_bucket_key", outputCol="_bucket_d", handleInvalid="keep")
+    return cut.transform(staged).withColumn(_BUCKET, F.col("_bucket_d").cast("int")).drop("_bucket_key", "_bucket_d")
 
 
 def _bucket_offsets(df: DataFrame, descending: bool) -> DataFrame:

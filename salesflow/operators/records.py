@@ -38,7 +38,7 @@ def text_or_null(name: str) -> Column:
     return F.when(field(name) != "", field(name))
 
 
-def _first_failure(checks: Sequence[tuple[str, Column]]) -> Column:
+def first_failure(checks: Sequence[tuple[str, Column]]) -> Column:
     """The code of the first check that is not true (null when all hold)."""
     expr = F.lit(None).cast("string")
     for code, ok in reversed(checks):
@@ -46,8 +46,8 @@ def _first_failure(checks: Sequence[tuple[str, Column]]) -> Column:
     return expr
 
 
-def _with_checks(df: DataFrame, checks: Sequence[tuple[str, Column]]) -> DataFrame:
-    reason = _first_failure(checks)
+def with_checks(df: DataFrame, checks: Sequence[tuple[str, Column]]) -> DataFrame:
+    reason = first_failure(checks)
     return df.withColumn("reason", reason).withColumn("is_valid", F.col("reason").isNull())
 
 
@@ -75,11 +75,11 @@ def customer_rule() -> list[tuple[str, Column]]:
 
 
 def validate_products(records: DataFrame) -> DataFrame:
-    return _with_checks(records, product_rule()).select(*RECORD_KEY, "is_valid", "reason")
+    return with_checks(records, product_rule()).select(*RECORD_KEY, "is_valid", "reason")
 
 
 def validate_customers(records: DataFrame) -> DataFrame:
-    return _with_checks(records, customer_rule()).select(*RECORD_KEY, "is_valid", "reason")
+    return with_checks(records, customer_rule()).select(*RECORD_KEY, "is_valid", "reason")
 
 
 def _all(checks: Sequence[tuple[str, Column]]) -> Column:
@@ -176,9 +176,9 @@ def employee_columns() -> list[Column]:
 
 def conform(routed: DataFrame) -> DataFrame:
     """Check routed product, customer and employee records against their table's field rules."""
-    reason = (F.when(F.col("entity") == "product", _first_failure(product_row_checks()))
-              .when(F.col("entity") == "customer", _first_failure(customer_row_checks()))
-              .when(F.col("entity") == "employee", _first_failure(employee_row_checks())))
+    reason = (F.when(F.col("entity") == "product", first_failure(product_row_checks()))
+              .when(F.col("entity") == "customer", first_failure(customer_row_checks()))
+              .when(F.col("entity") == "employee", first_failure(employee_row_checks())))
     return (routed.where(F.col("entity").isin("product", "customer", "employee"))
             .withColumn("reason", reason).withColumn("is_valid", F.col("reason").isNull()))
 

@@ -49,20 +49,20 @@ def _parents_ok(rows: DataFrame, categories: DataFrame, suppliers: DataFrame) ->
 
 def product_candidates(records: DataFrame, categories: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Product records (already routed or declared as products) with converted columns and a reason."""
-    checked = records.withColumn("reason", R._first_failure(R.product_row_checks()))
+    checked = records.withColumn("reason", R.first_failure(R.product_row_checks()))
     rows = checked.select(*R.RECORD_KEY, "format", "reason", *R.product_columns(), "fields")
     good = _parents_ok(rows.where(F.col("reason").isNull()).drop("reason"), categories, suppliers)
     return rows.where(F.col("reason").isNotNull()).unionByName(good)
 
 
 def customer_candidates(records: DataFrame) -> DataFrame:
-    checked = records.withColumn("reason", R._first_failure(R.customer_row_checks()))
+    checked = records.withColumn("reason", R.first_failure(R.customer_row_checks()))
     return checked.select(*R.RECORD_KEY, "format", "reason", *R.customer_columns(), "fields")
 
 
 def employee_candidates(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Employee records converted and checked, then accepted first-come on id and email."""
-    checked = records.withColumn("reason", R._first_failure(R.employee_row_checks()))
+    checked = records.withColumn("reason", R.first_failure(R.employee_row_checks()))
     rows = checked.select(*R.RECORD_KEY, "format", "reason", *R.employee_columns(), "fields")
     good = rows.where(F.col("reason").isNull())
     ranked = R.first_wins(good, stored, LOAD_ORDER)
@@ -134,11 +134,11 @@ def api_run(landed: DataFrame, categories: DataFrame, suppliers: DataFrame, firs
         *ENTRY_KEY, (F.col("parse_ok") & (F.col("n_elements") >= 0)).alias("_body_ok"))
     recs = S.records_of(parsed).join(resp.select(*ENTRY_KEY, "declared_type"), ENTRY_KEY)
 
-    prod_recs = R._with_checks(recs.where(F.col("declared_type") == "products"), R.product_rule())
+    prod_recs = R.with_checks(recs.where(F.col("declared_type") == "products"), R.product_rule())
     prods = product_candidates(prod_recs.where("is_valid").drop("is_valid", "reason"), categories, suppliers)
     prods = prods.unionByName(prod_recs.where(~F.col("is_valid")).select(*R.RECORD_KEY, "format", "reason", *R.product_columns(),
                                                                          "fields"), allowMissingColumns=True)
-    cust_recs = R._with_checks(recs.where(F.col("declared_type") == "customers"), R.customer_rule())
+    cust_recs = R.with_checks(recs.where(F.col("declared_type") == "customers"), R.customer_rule())
     custs = customer_candidates(cust_recs.where("is_valid").drop("is_valid", "reason"))
     custs = custs.unionByName(cust_recs.where(~F.col("is_valid")).select(*R.RECORD_KEY, "format", "reason", *R.customer_columns(),
                                                                          "fields"), allowMissingColumns=True)
@@ -175,7 +175,7 @@ def lenient_employee_run(landed: DataFrame, employees: DataFrame) -> DataFrame:
     files = S.file_entries(landed).where(F.col("path").endswith(".csv") & F.is_valid_utf8("content"))
     recs = S.records_of(S.parse_files(files))
     keys = ("employee_id", "first_name", "last_name", "email", "hire_date", "job_title", "salary")
-    checked = recs.withColumn("reason", R._first_failure(R.employee_row_checks(keys, empty_salary_is_null=True)))
+    checked = recs.withColumn("reason", R.first_failure(R.employee_row_checks(keys, empty_salary_is_null=True)))
     good = checked.where(F.col("reason").isNull()).select(*R.RECORD_KEY, *R.employee_columns())
     ranked = R.first_wins(good, employees, LOAD_ORDER)
     return ranked.where("accepted").drop("accepted")
