@@ -87,12 +87,18 @@ def apply_product_requests(spark: SparkSession, folder: str) -> DataFrame:
     return apply_product_requests_run(spark, folder)["outcomes"]
 
 
-def write_catalogue_run(res: dict[str, DataFrame], out: str) -> None:
-    """Write the next products table, the archive, the audit rows and the outcomes under ``out``."""
-    res["products"].write.mode("overwrite").parquet(f"{out}/products")
-    res["archive"].write.mode("append").parquet(f"{out}/deleted_records_archive")
-    res["log"].write.mode("append").parquet(f"{out}/operation_logs")
-    res["outcomes"].write.mode("overwrite").parquet(f"{out}/request_outcomes")
+def write_catalogue_run(res: dict[str, DataFrame], out: str, run_id: int) -> None:
+    """Write run ``run_id``: the next products table, its archive rows, audit rows and outcomes under ``out``.
+
+    Every output is a ``batch=<run_id>`` slice written with overwrite, the outcomes last, so a run that
+    stopped part-way is run again with the same id and leaves no duplicate archive or audit rows.
+    """
+    from ..streaming.state import write_batch
+
+    write_batch(res["products"], f"{out}/products", run_id)
+    write_batch(res["archive"], f"{out}/deleted_records_archive", run_id)
+    write_batch(res["log"], f"{out}/operation_logs", run_id)
+    write_batch(res["outcomes"], f"{out}/request_outcomes", run_id)
 
 
 PRODUCT_CODES_SQL = """

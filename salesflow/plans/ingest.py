@@ -271,7 +271,65 @@ def load_employees_lenient(spark: SparkSession, folder: str) -> DataFrame:
         *R.RECORD_KEY, "employee_id", "first_name", "last_name", "email", "hire_date", "job_title", "salary")
 
 
-def write_inbox_run(res: dict[str, DataFrame], out: str) -> None:
-    """Append loaded rows, rejects and ledger rows of one run under ``out``."""
-    for name in ("products", "customers", "employees", "rejected", "ledger"):
-        res[name].drop("fields").write.mode("append").parquet(f"{out}/{name}")
+LOADED_TABLES = ("products", "customers", "employees", "rejected")
+
+
+def committed(spark: SparkSession, out: str, name: str, before: int | None = None) -> DataFrame | None:
+    """Rows of ``out/<name>`` written by committed runs (those with a ledger slice) before run ``before``."""
+    from ..streaming.state import earlier_batches
+
+    ledger = earlier_batches(spark, f"{out}/ledger", before)
+    rows = earlier_batches(spark, f"{out}/{name}", before)
+    if ledger is None or rows is None:
+        return None
+    runs = ledger.select("batch").distinct()
+    return rows.join(runs, "batch", "left_semi")
+
+
+def load_inbox(spark: SparkSession, landed: DataFrame, tables: dict[str, DataFrame], out: str,
+               run_id: int, run_at: dt.datetime) -> dict[str, DataFrame]:
+    """Run the inbox load for ``landed`` as run ``run_id`` and write it under ``out``.
+
+    Entries in the ledger of earlier committed runs are skipped, and rows loaded by those runs count
+    for ids and key clashes.  Each table gets a ``batch=<run_id>`` slice, written with overwrite; the
+    ledger slice is written last and commits the run.  A run that stopped before its ledger was
+    written is simply run again with the same id, replacing its partial slices, so no record is
+    loaded twice.
+    """
+    def with_loaded(name: str) -> DataFrame:
+        base = tables[name]
+        done = committed(spark, out, name, run_id)
+        if done is None:
+            return base
+        return base.unionByName(done.select(*[c for c in base.columns if c in done.columns]),
+                                allowMissingColumns=True)
+
+    res = inbox_run(landed, with_loaded("products"), with_loaded("customers"), with_loaded("employees"),
+                    tables["product_categories"], tables["suppliers"], run_at,
+                    ledger=committed(spark, out, "ledger", run_id))
+    from ..streaming.state import write_batch
+
+    for name in LOADED_TABLES:
+        write_batch(res[name].drop("fields"), f"{out}/{name}", run_id)
+    write_batch(res["ledger"], f"{out}/ledger", run_id)
+    return res
+
+
+def next_run_id(spark: SparkSession, out: str) -> int:
+    """One more than the last committed run (a run that did not commit gets its id again)."""
+    from ..streaming.state import earlier_batches
+
+    ledger = earlier_batches(spark, f"{out}/ledger")
+    if ledger is None:
+        return 0
+    last = ledger.agg(F.max("batch")).first()[0]
+    return 0 if last is None else int(last) + 1
+
+
+def run_inbox_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The scheduled batch loader: load the landing table of ``folder`` into ``out``; returns this run's ledger."""
+    t = partial(read_table, spark, folder)
+    tables = {n: t(n) for n in ("products", "customers", "employees", "product_categories", "suppliers")}
+    run_id = next_run_id(spark, out)
+    load_inbox(spark, t("inbox_files"), tables, out, run_id, run_time())
+    return spark.read.parquet(f"{out}/ledger/batch={run_id}")

@@ -95,3 +95,19 @@ def test_inbox_run_counts_and_keys(spark):
     assert (led.status, led.n_records, led.n_loaded, led.n_rejected) == ("archive", 5, 2, 3)
     again = inbox_run(landed, empty_p, empty_c, empty_emp, cats, sups, T0, ledger=res["ledger"])
     assert again["ledger"].count() == 0
+
+
+def test_scheduled_runs_load_each_entry_once(spark, folder):
+    import tempfile
+
+    from salesflow.plans.ingest import run_inbox_job
+    from salesflow.streaming.state import earlier_batches
+
+    out = tempfile.mkdtemp(prefix="salesflow-inbox-")
+    first = run_inbox_job(spark, folder, out)
+    n_first = first.count()
+    loaded = earlier_batches(spark, f"{out}/employees").count()
+    assert n_first > 0 and loaded > 0
+    second = run_inbox_job(spark, folder, out)
+    assert second.count() == 0
+    assert earlier_batches(spark, f"{out}/employees").count() == loaded
