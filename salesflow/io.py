@@ -31,14 +31,17 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame that reads it back.
+    """Materialise ``df`` as Parquet in the shared checkpoint folder and return a DataFrame reading it.
 
-    Used after iterative steps so that plans stay short and a lost executor does not replay the
-    whole history of a loop.
+    Used after iterative steps, and before an intermediate is read several times, so that plans stay
+    short, the intermediate is computed once, and a lost executor does not replay the whole history.
+    The written table is computed in a single job (unlike an RDD checkpoint of an unpersisted plan),
+    keeps column pruning and filter pushdown, and carries file sizes for join planning.
     """
     spark = df.sparkSession
-    spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return df.checkpoint(eager=True)
+    path = run_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -84,7 +84,12 @@ def apply_product_requests_run(spark: SparkSession, folder: str) -> dict[str, Da
 
 
 def apply_product_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return apply_product_requests_run(spark, folder)["outcomes"]
+    """Outcome per request of one catalogue run (see apply_product_requests_run for all outputs)."""
+    t = partial(read_table, spark, folder)
+    products = t("products")
+    res = cat.apply_requests(t("product_requests"), products, t("product_categories"), t("suppliers"),
+                             t("order_details"), t("inventory"), run_time(), cat.max_product_id(products))
+    return res["outcomes"]
 
 
 def write_catalogue_run(res: dict[str, DataFrame], out: str, run_id: int) -> None:

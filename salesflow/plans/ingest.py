@@ -70,15 +70,19 @@ def employee_candidates(records: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.where(F.col("reason").isNotNull()).unionByName(ranked)
 
 
+ALL_PARTS = ("product", "customer", "employee")
+
+
 def inbox_run(landed: DataFrame, products: DataFrame, customers: DataFrame, employees: DataFrame,
               categories: DataFrame, suppliers: DataFrame, run_time: dt.datetime,
-              ledger: DataFrame | None = None) -> dict[str, DataFrame]:
+              ledger: DataFrame | None = None, parts: tuple[str, ...] = ALL_PARTS) -> dict[str, DataFrame]:
     """One inbox run over every new CSV and JSON entry of ``landed``.
 
     Returns ``ledger`` (one row per processed entry with status, archive name and record counts),
     ``products``, ``customers`` and ``employees`` (rows to append, with their source record),
     ``rejected`` (every record that did not load, with a reason) and ``parsed`` (the parse output).
-    Entries already in ``ledger`` are skipped.
+    Entries already in ``ledger`` are skipped.  ``parts`` limits the work to some target tables (for
+    reports that need only those); the ledger counts are complete only with all parts.
     """
     files = S.file_entries(landed)
     if ledger is not None:
@@ -89,7 +93,10 @@ def inbox_run(landed: DataFrame, products: DataFrame, customers: DataFrame, empl
 
     prods = product_candidates(routed.where(F.col("entity") == "product"), categories, suppliers)
     custs = customer_candidates(routed.where(F.col("entity") == "customer"))
-    emps = employee_candidates(routed.where(F.col("entity") == "employee"), employees)
+    employee_records = routed.where(F.col("entity") == "employee")
+    if "employee" not in parts:
+        employee_records = employee_records.limit(0)
+    emps = employee_candidates(employee_records, employees)
 
     new_products = _number(prods.where(F.col("reason").isNull()), "product_id", _max_id(products, "product_id") + 1)
     new_customers = _number(custs.where(F.col("reason").isNull()), "customer_id", _max_id(customers, "customer_id") + 1)
@@ -187,10 +194,10 @@ def run_time() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
 
-def _run(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def _run(spark: SparkSession, folder: str, parts: tuple[str, ...] = ALL_PARTS) -> dict[str, DataFrame]:
     t = partial(read_table, spark, folder)
     return inbox_run(t("inbox_files"), t("products"), t("customers"), t("employees"), t("product_categories"),
-                     t("suppliers"), run_time())
+                     t("suppliers"), run_time(), parts=parts)
 
 
 def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,12 +243,12 @@ def enforce_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_products(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder)["products"].select(*R.RECORD_KEY, "product_id", "product_name", "unit_price",
+    return _run(spark, folder, ("product",))["products"].select(*R.RECORD_KEY, "product_id", "product_name", "unit_price",
                                                   "category_id", "supplier_id")
 
 
 def load_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder)["customers"].select(*R.RECORD_KEY, "customer_id", "company_name", "contact_name",
+    return _run(spark, folder, ("customer",))["customers"].select(*R.RECORD_KEY, "customer_id", "company_name", "contact_name",
                                                    "email", "phone", "address", "city", "country")
 
 
@@ -257,7 +264,7 @@ def inbox_load(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_api(spark: SparkSession, folder: str) -> DataFrame:
     """API responses of the run; ids continue after those given to inbox records in the same run."""
     t = partial(read_table, spark, folder)
-    inbox = _run(spark, folder)
+    inbox = _run(spark, folder, ("product", "customer"))
     first_p = _max_id(t("products"), "product_id") + inbox["products"].count() + 1
     first_c = _max_id(t("customers"), "customer_id") + inbox["customers"].count() + 1
     res = api_run(t("inbox_files"), t("product_categories"), t("suppliers"), first_p, first_c)
