@@ -33,7 +33,7 @@ def employee_hierarchy(employees: DataFrame) -> DataFrame:
     rounds = max(1, math.ceil(math.log2(max(n, 2)))) + 1
     for _ in range(rounds):
         open_ = state.where(~F.col("done") & ~F.col("bad"))
-        if open_.limit(1).count() == 0:
+        if open_.isEmpty():
             break
         target = state.select(F.col("employee_id").alias("ptr"), F.col("ptr").alias("t_ptr"),
                               F.col("dist").alias("t_dist"), F.col("done").alias("t_done"),

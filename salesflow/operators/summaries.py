@@ -101,7 +101,7 @@ def refresh_rows(lines: DataFrame, touched: DataFrame) -> DataFrame:
     years = touched.where(F.col("period_type") == YEARLY).select(F.col("period_start").alias("_y"))
     first, last = years.agg(F.min("_y"), F.max("_y")).first()
     if first is None:
-        return summaries_from_facts(daily_facts(lines.limit(0)), GRAINS)
+        return summaries_from_facts(daily_facts(lines.where(F.lit(False))), GRAINS)
     # The year range reaches the Parquet scan (row groups outside it are skipped); the semi-join then
     # keeps only the touched years inside the range.
     ranged = lines.where((F.col("order_date") >= F.lit(dt.datetime(first.year, 1, 1)))

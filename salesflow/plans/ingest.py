@@ -95,7 +95,7 @@ def inbox_run(landed: DataFrame, products: DataFrame, customers: DataFrame, empl
     custs = customer_candidates(routed.where(F.col("entity") == "customer"))
     employee_records = routed.where(F.col("entity") == "employee")
     if "employee" not in parts:
-        employee_records = employee_records.limit(0)
+        employee_records = employee_records.where(F.lit(False))
     emps = employee_candidates(employee_records, employees)
 
     new_products = _number(prods.where(F.col("reason").isNull()), "product_id", _max_id(products, "product_id") + 1)

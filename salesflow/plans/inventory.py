@@ -20,13 +20,13 @@ def inventory_run(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     wh = inv.default_warehouse(t("warehouses"))
     stock = t("inventory")
     if wh is None:
-        empty = events.limit(0)
+        empty = events.where(F.lit(False))
         movements = inv.stock_movements(empty, stock, -1)
         return {"inventory": inv.apply_inventory(events, stock, None), "movements": movements,
                 "alerts": inv.low_stock_alerts(movements, products), "errors": inv.stock_errors(events)}
     movements = inv.stock_movements(events, stock, wh)
     return {"inventory": inv.apply_inventory(events, stock, wh), "movements": movements,
-            "alerts": inv.low_stock_alerts(movements, products), "errors": inv.stock_errors(events.limit(0))}
+            "alerts": inv.low_stock_alerts(movements, products), "errors": inv.stock_errors(events.where(F.lit(False)))}
 
 
 def apply_inventory(spark: SparkSession, folder: str) -> DataFrame:
