@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.money import line_revenue
 from ..functions.periods import DAILY, MONTHLY, period_start
 from ..io import cut_lineage
 from .ordering import global_neighbours, global_rank
@@ -95,3 +96,37 @@ def distinct_buyers_monthly(orders: DataFrame, lg_config_k: int = 16) -> DataFra
             .groupBy(month.alias("period_start"))
             .agg(F.count(F.lit(1)).alias("n_orders"),
                  F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("est_buyers")))
+
+
+def customer_monthly_orders(orders: DataFrame, details: DataFrame) -> DataFrame:
+    """Per month and customer: orders, lines, quantity and revenue (orders with a customer and a date).
+
+    Lines are first summed per order (partial aggregation on the largest table), so the join with the
+    orders and the final grouping see one row per order; a customer with a large share of orders is
+    pre-aggregated within each task before its rows are shuffled.
+    """
+    per_order = (details.groupBy("order_id")
+                 .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").alias("q"),
+                      F.sum(line_revenue_col()).alias("rev")))
+    o = orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).select(
+        "order_id", "customer_id", period_start(F.to_date("order_date"), MONTHLY).alias("period_start"))
+    return (o.join(per_order, "order_id", "left")
+            .groupBy("period_start", "customer_id")
+            .agg(F.count(F.lit(1)).alias("n_orders"),
+                 F.coalesce(F.sum("n_lines"), F.lit(0)).cast("long").alias("n_lines"),
+                 F.coalesce(F.sum("q"), F.lit(0)).cast("long").alias("total_quantity"),
+                 F.coalesce(F.sum("rev"), F.lit(0)).cast("decimal(18,2)").alias("total_revenue")))
+
+
+def supplier_monthly_revenue(lines_with_supplier: DataFrame) -> DataFrame:
+    """Per month and supplier id: lines, quantity and revenue; lines of products without a known
+    supplier form the null group."""
+    month = period_start(F.to_date("order_date"), MONTHLY)
+    return (lines_with_supplier.where(F.col("order_date").isNotNull())
+            .groupBy(month.alias("period_start"), "supplier_id")
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").cast("long").alias("total_quantity"),
+                 F.sum("line_revenue").cast("decimal(18,2)").alias("total_revenue")))
+
+
+def line_revenue_col() -> Column:
+    return line_revenue(F.col("quantity"), F.col("unit_price"))

@@ -144,6 +144,21 @@ def approx_distinct_buyers_monthly(spark: SparkSession, folder: str) -> DataFram
     return analysis.distinct_buyers_monthly(read_table(spark, folder, "sales_orders"))
 
 
+def customer_monthly_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.customer_monthly_orders(read_table(spark, folder, "sales_orders"),
+                                            read_table(spark, folder, "order_details"))
+
+
+def supplier_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    t = partial(read_table, spark, folder)
+    sup = t("suppliers").select("supplier_id", F.lit(True).alias("_known"))
+    lines = (sales.order_lines(t("sales_orders"), t("order_details"))
+             .join(t("products").select("product_id", "supplier_id"), "product_id", "left")
+             .join(sup, "supplier_id", "left")
+             .withColumn("supplier_id", F.when(F.col("_known"), F.col("supplier_id"))))
+    return analysis.supplier_monthly_revenue(lines)
+
+
 # ---------------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the same tables, registered as views under their table names.
 
@@ -329,3 +344,28 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS period_start, category_n
        CAST(sum(line_revenue) AS DECIMAL(18,2)) AS total_revenue
 FROM lines WHERE order_date IS NOT NULL GROUP BY ALL
 """
+
+CUSTOMER_MONTHLY_ORDERS_SQL = """
+WITH per_order AS (
+  SELECT order_id, count(*) AS n_lines, sum(quantity) AS q,
+         sum(CAST(CAST(quantity AS DECIMAL(20,0)) * unit_price AS DECIMAL(18,2))) AS rev
+  FROM order_details GROUP BY 1)
+SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS period_start, o.customer_id,
+       count(*) AS n_orders, CAST(coalesce(sum(p.n_lines), 0) AS BIGINT) AS n_lines,
+       CAST(coalesce(sum(p.q), 0) AS BIGINT) AS total_quantity,
+       CAST(coalesce(sum(p.rev), 0) AS DECIMAL(18,2)) AS total_revenue
+FROM sales_orders o LEFT JOIN per_order p USING (order_id)
+WHERE o.customer_id IS NOT NULL AND o.order_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SUPPLIER_MONTHLY_REVENUE_SQL = """
+SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS period_start, s.supplier_id,
+       count(*) AS n_lines, CAST(sum(d.quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(CAST(CAST(d.quantity AS DECIMAL(20,0)) * d.unit_price AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_revenue
+FROM order_details d JOIN sales_orders o USING (order_id)
+LEFT JOIN products p USING (product_id)
+LEFT JOIN suppliers s ON p.supplier_id = s.supplier_id
+WHERE o.order_date IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -26,6 +26,8 @@ CASES = [
     (sales.revenue_rank, sales.REVENUE_RANK_SQL),
     (sales.adjacent_revenue, sales.ADJACENT_REVENUE_SQL),
     (sales.category_monthly_revenue, sales.CATEGORY_MONTHLY_REVENUE_SQL),
+    (sales.customer_monthly_orders, sales.CUSTOMER_MONTHLY_ORDERS_SQL),
+    (sales.supplier_monthly_revenue, sales.SUPPLIER_MONTHLY_REVENUE_SQL),
     (catalog.product_codes, catalog.PRODUCT_CODES_SQL),
     (catalog.assign_ids, catalog.ASSIGN_IDS_SQL),
     (catalog.add_products, catalog.ADD_PRODUCTS_SQL),
