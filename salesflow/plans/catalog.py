@@ -21,8 +21,11 @@ def run_time() -> dt.datetime:
 
 
 def run_user(spark: SparkSession) -> str:
-    """The user the job runs as."""
-    return spark.sparkContext.sparkUser()
+    """The user the job runs as (the session's current user where there is no SparkContext)."""
+    try:
+        return spark.sparkContext.sparkUser()
+    except Exception:
+        return spark.sql("SELECT current_user()").first()[0]
 
 
 def _requests(spark: SparkSession, folder: str, action: str) -> DataFrame:
