@@ -111,3 +111,26 @@ def test_scheduled_runs_load_each_entry_once(spark, folder):
     second = run_inbox_job(spark, folder, out)
     assert second.count() == 0
     assert earlier_batches(spark, f"{out}/employees").count() == loaded
+
+
+def test_landing_folder_is_read_like_the_landing_table(spark):
+    import os
+    import tempfile
+
+    # Made-up product and employee files for the test.
+    inbox = tempfile.mkdtemp(prefix="salesflow-inbox-")
+    files = {"a.csv": b"product_name,unit_price\nlamp,9.50\n", "b.JSON": b'[{"company_name": "X Ltd"}]',
+             "notes.md": b"skip me", "c.csv.bak": b"x\n1\n"}
+    for name, body in files.items():
+        with open(os.path.join(inbox, name), "wb") as fh:
+            fh.write(body)
+    landed = S.landed_from_folder(spark, inbox)
+    empty_emp = spark.createDataFrame([], "employee_id long, email string")
+    cats = spark.createDataFrame([], "category_id long, category_name string")
+    sups = spark.createDataFrame([], "supplier_id long, company_name string")
+    res = inbox_run(landed, spark.createDataFrame([(5,)], "product_id long"),
+                    spark.createDataFrame([(9,)], "customer_id long"), empty_emp, cats, sups, T0)
+    led = {r.path.rsplit("/", 1)[-1]: (r.status, r.n_records, r.n_loaded) for r in res["ledger"].collect()}
+    assert led == {"a.csv": ("archive", 1, 1), "b.JSON": ("archive", 1, 1)}
+    assert [r.product_id for r in res["products"].collect()] == [6]
+    assert [r.customer_id for r in res["customers"].collect()] == [10]
