@@ -5,7 +5,8 @@ split the sort key into ordered ranges ("buckets"), work inside each bucket with
 and stitch buckets together through a table with one row per bucket:
 
 * ``global_row_number`` - 1, 2, 3 ... in a total order (ids, positions).
-* ``global_rank``       - rank with gaps by a value, largest first (ties share a rank).
+* ``global_rank``       - rank with gaps by a value, largest first (ties share a rank), computed on
+  the distinct values and joined back, so a value shared by many rows costs one row.
 * ``global_neighbours`` - the value of the previous and next row in a total order (lag / lead).
 
 Bucket bounds are approximate quantiles of a numeric image of the leading sort key.  The image must
@@ -81,17 +82,23 @@ def global_row_number(df: DataFrame, order: Sequence[Column], key: Column, name:
 def global_rank(df: DataFrame, value: str, name: str, buckets: int | None = None) -> DataFrame:
     """Add ``name`` = 1 + the number of rows with a larger ``value`` (ties share a rank, gaps follow).
 
-    Rows with a null value rank last, after every non-null value, as in a descending sort.
+    Rows with a null value rank last, after every non-null value, as in a descending sort.  The rank
+    is computed on the distinct values with their row counts (a value held by many rows is one row
+    there) and joined back on the value, so no task sorts the rows of a common value.
     """
     b = buckets or default_buckets(df)
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     nulls_key = F.when(F.col(value).isNull(), F.lit(float("-inf"))).otherwise(F.col(value).cast("double"))
-    staged = with_range_bucket(df, nulls_key, b)
-    offsets = F.broadcast(_bucket_offsets(staged, descending=True))
-    local = F.rank().over(Window.partitionBy(_BUCKET).orderBy(F.desc_nulls_last(value)))
-    return (staged.withColumn("_local", local)
-            .join(offsets, _BUCKET)
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop(_BUCKET, "_offset", "_local"))
+    staged = with_range_bucket(counts, nulls_key, b)
+    # rows with a larger value inside the same bucket, then rows in higher buckets
+    w = Window.partitionBy(_BUCKET).orderBy(F.desc_nulls_last(value)).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = staged.groupBy(_BUCKET).agg(F.sum("_n").alias("_bn"))
+    bw = Window.orderBy(F.desc(_BUCKET)).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(_BUCKET, F.coalesce(F.sum("_bn").over(bw), F.lit(0)).alias("_offset"))
+    ranks = (staged.withColumn("_above", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+             .join(F.broadcast(offsets), _BUCKET)
+             .select(F.col(value).alias("_v"), (F.col("_offset") + F.col("_above") + 1).cast("long").alias(name)))
+    return df.join(ranks, df[value].eqNullSafe(ranks["_v"]), "left").drop("_v")
 
 
 def global_neighbours(df: DataFrame, order: Sequence[Column], key: Column, value: str,

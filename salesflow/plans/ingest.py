@@ -28,13 +28,19 @@ def _max_id(df: DataFrame, col: str) -> int:
     return int(v) if v is not None else 0
 
 
-def _number(df: DataFrame, name: str, start: int, lead: str | None = None) -> DataFrame:
-    """Ids ``start``, ``start + 1`` ... in load order (optionally after a leading ordering column)."""
-    order = ([F.col(lead)] if lead else []) + [F.col(c) for c in LOAD_ORDER]
-    key = timestamp_key(F.col("modification_time"))
-    if lead:
-        key = F.col(lead).cast("double") * F.lit(1e12) + key
-    return global_row_number(df, order, key, name, start=start)
+def _number(df: DataFrame, name: str, start: int) -> DataFrame:
+    """Ids ``start``, ``start + 1`` ... in load order (modification_time, path, record_no).
+
+    The range buckets follow (file position, record number), so the records of one large file are
+    numbered by many tasks: files are first numbered among themselves (one row per file), and each
+    record's bucket key is file position x 10^10 + record number, non-decreasing in load order.
+    """
+    files = df.select(*ENTRY_KEY).distinct()
+    files = global_row_number(files, [F.col(c) for c in ENTRY_KEY[::-1]], timestamp_key(F.col("modification_time")),
+                              "_file_no")
+    staged = df.join(files, ENTRY_KEY)
+    key = F.col("_file_no").cast("double") * F.lit(1e10) + F.col("record_no").cast("double")
+    return global_row_number(staged, [F.col(c) for c in LOAD_ORDER], key, name, start=start).drop("_file_no")
 
 
 def _parents_ok(rows: DataFrame, categories: DataFrame, suppliers: DataFrame) -> DataFrame:
