@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ordering import global_row_number
+from .ordering import global_row_number, prefix_last_non_null
 
 OK, INVALID, NOT_FOUND, REFERENCED = "ok", "invalid", "not_found", "referenced"
 NAME_LIMIT = 100
@@ -157,20 +157,22 @@ def patch_products(products: DataFrame, ok_updates: DataFrame, now: dt.datetime)
 
 
 def old_images(products: DataFrame, updates: DataFrame) -> DataFrame:
-    """For each UPDATE outcome, the product's name, price and stock just before that request."""
-    ok = updates.where(F.col("status") == OK).withColumn("_name", _name_patch())
-    w = Window.partitionBy("product_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    before = ok.select("seq", "product_id",
-                       F.last("_name", ignorenulls=True).over(w).alias("_n"),
-                       F.last("unit_price", ignorenulls=True).over(w).alias("_p"),
-                       F.last("units_in_stock", ignorenulls=True).over(w).alias("_s"))
+    """Add ``old_image`` to each UPDATE outcome: the product's name, price and stock just before it.
+
+    The values before a request are the latest non-null patches of earlier ok requests, else the
+    stored values; computed with a range-bucketed prefix, so one much-updated product is not one task.
+    """
+    ok = (updates.where(F.col("status") == OK)
+          .select("seq", "product_id", _name_patch().alias("_name"), F.col("unit_price").cast("decimal(10,2)")
+                  .alias("_price"), F.col("units_in_stock").alias("_stock")))
+    before = prefix_last_non_null(ok, "product_id", "seq", ["_name", "_price", "_stock"])
     base = products.select("product_id", "product_name", "unit_price", "units_in_stock")
     img = (before.join(base, "product_id", "left")
            .select("seq", F.to_json(F.struct(
                "product_id",
-               F.coalesce("_n", "product_name").alias("product_name"),
-               F.coalesce(F.col("_p").cast("decimal(10,2)"), F.col("unit_price")).alias("unit_price"),
-               F.coalesce("_s", "units_in_stock").alias("units_in_stock")),
+               F.coalesce("_name_before", "product_name").alias("product_name"),
+               F.coalesce("_price_before", "unit_price").alias("unit_price"),
+               F.coalesce("_stock_before", "units_in_stock").alias("units_in_stock")),
                {"ignoreNullFields": "false"}).alias("old_image")))
     return updates.join(img, "seq", "left")
 

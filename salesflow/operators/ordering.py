@@ -130,3 +130,27 @@ def global_neighbours(df: DataFrame, order: Sequence[Column], key: Column, value
             .withColumn(next_name, F.when(F.col("_rn") == F.col("_cnt"), F.col("_next_first"))
                         .otherwise(F.col("_lead")))
             .drop(_BUCKET, "_rn", "_lag", "_lead", "_cnt", "_prev_last", "_next_first"))
+
+
+def prefix_last_non_null(df: DataFrame, part: str, order: str, cols: Sequence[str], suffix: str = "_before",
+                         buckets: int | None = None) -> DataFrame:
+    """Add ``<col><suffix>``: the last non-null ``col`` among earlier rows (by ``order``) of the same ``part``.
+
+    Rows are cut into global ``order`` ranges, so a ``part`` holding many rows is spread over many tasks:
+    inside a range a window gives the last value so far; a per-(part, range) table (at most ``buckets``
+    rows per part) carries the last value of earlier ranges.
+    """
+    b = buckets or default_buckets(df)
+    staged = with_range_bucket(df, F.col(order), b)
+    w = Window.partitionBy(part, _BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    for c in cols:
+        staged = staged.withColumn(f"_in_{c}", F.last(c, ignorenulls=True).over(w))
+    per = staged.groupBy(part, _BUCKET).agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_last_{c}") for c in cols])
+    pw = Window.partitionBy(part).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per.select(part, _BUCKET, *[F.last(f"_last_{c}", ignorenulls=True).over(pw).alias(f"_prev_{c}")
+                                          for c in cols])
+    out = staged.join(carried, [part, _BUCKET], "left")
+    for c in cols:
+        out = out.withColumn(f"{c}{suffix}", F.coalesce(F.col(f"_in_{c}"), F.col(f"_prev_{c}")))
+    return out.drop(_BUCKET, *[f"_in_{c}" for c in cols], *[f"_prev_{c}" for c in cols])

@@ -51,6 +51,20 @@ def add_products(spark: SparkSession, folder: str) -> DataFrame:
                       "units_in_stock", "reorder_level")
 
 
+def update_products_run(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """All outputs of an update run: patched products, per-product summary, outcomes with old images, audit rows."""
+    from ..operators import audit
+
+    products = read_table(spark, folder, "products")
+    now = run_time()
+    ups = cat.classify_updates(_requests(spark, folder, "UPDATE"), cat.stored_lifetimes(products))
+    patched, summary = cat.patch_products(products, ups.where(F.col("status") == cat.OK), now)
+    outcomes = cat.old_images(products, ups).select("seq", F.lit("UPDATE").alias("action"), "product_id", "status",
+                                                    "old_image")
+    log = audit.catalogue_log(outcomes.withColumn("product_code", F.lit(None).cast("string")), now, run_user(spark))
+    return {"products": patched, "summary": summary, "outcomes": outcomes, "log": log}
+
+
 def update_products(spark: SparkSession, folder: str) -> DataFrame:
     products = read_table(spark, folder, "products")
     ups = cat.classify_updates(_requests(spark, folder, "UPDATE"), cat.stored_lifetimes(products))

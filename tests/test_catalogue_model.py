@@ -72,3 +72,14 @@ def test_requests_match_sequential_model(spark, folder):
     assert res["products"].count() == products.count() + sum(
         1 for s, v in got.items() if v[1] == "ok" and v[0] is not None and v[0] > last_id
         and s in {r.seq for r in reqs.where("action = 'ADD'").collect()}) - n_deleted
+
+
+def test_update_run_outputs(spark, folder):
+    from salesflow.plans.catalog import update_products_run
+    res = update_products_run(spark, folder)
+    reqs = read_table(spark, folder, "product_requests").where("action = 'UPDATE'").dropDuplicates(["seq"])
+    out = res["outcomes"]
+    assert out.count() == reqs.count()
+    assert out.where("status = 'ok' AND old_image IS NULL").count() == 0
+    assert res["log"].count() == out.where("status = 'ok'").count()
+    assert res["products"].count() == read_table(spark, folder, "products").count()

@@ -131,3 +131,25 @@ def test_first_add_gets_code_and_second_id(spark):
     assert out[3].status == "invalid"
     assert (out[4].status, out[4].product_id, out[4].product_code) == ("ok", 4, "TOOBET0003")
     assert (out[1].units_in_stock, out[1].reorder_level) == (0, 0)
+
+
+def test_old_images_follow_earlier_patches(spark):
+    import json
+    prods = spark.createDataFrame([(1, "A", D("1.00"), 5), (2, "B", D("2.00"), 6)],
+                                  "product_id long, product_name string, unit_price decimal(10,2), units_in_stock long")
+    # Product 1 is patched many times so it spans several seq ranges.
+    rows = [(s, 1, f"n{s}" if s % 3 == 0 else None, D(s) if s % 4 == 0 else None, None, "ok") for s in range(1, 200)]
+    rows += [(500, 2, "", None, 9, "ok"), (501, 2, None, None, None, "not_found")]
+    ups = spark.createDataFrame(rows, "seq long, product_id long, product_name string, unit_price decimal(10,2), "
+                                      "units_in_stock long, status string")
+    got = {r.seq: (json.loads(r.old_image) if r.old_image else None)
+           for r in catalog.old_images(prods, ups).collect()}
+    name, price = "A", 1.0
+    for s in range(1, 200):
+        assert got[s] == {"product_id": 1, "product_name": name, "unit_price": price, "units_in_stock": 5}
+        if s % 3 == 0:
+            name = f"n{s}"
+        if s % 4 == 0:
+            price = float(s)
+    assert got[500] == {"product_id": 2, "product_name": "B", "unit_price": 2.0, "units_in_stock": 6}
+    assert got[501] is None
