@@ -189,3 +189,49 @@ SELECT seq, CASE WHEN ok THEN 'ok' ELSE 'invalid' END AS status,
        coalesce(reorder_level, 0) AS reorder_level
 FROM k CROSS JOIN m
 """
+
+APPLY_PRODUCT_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT seq, action, product_id, product_name, category_id, supplier_id, unit_price
+           FROM product_requests),
+m AS (SELECT coalesce(max(product_id), 0) AS last_id FROM products),
+v AS (SELECT r.*, c.category_name, s.company_name,
+             coalesce(r.product_name IS NOT NULL AND r.product_name <> '' AND length(r.product_name) <= 100
+                      AND r.unit_price IS NOT NULL AND r.unit_price > 0
+                      AND c.category_name IS NOT NULL AND s.company_name IS NOT NULL, false) AS ok
+      FROM r LEFT JOIN product_categories c ON r.category_id = c.category_id
+      LEFT JOIN suppliers s ON r.supplier_id = s.supplier_id WHERE r.action = 'ADD'),
+k AS (SELECT v.*, row_number() OVER (PARTITION BY ok ORDER BY seq) AS k FROM v),
+adds AS (
+  SELECT seq, 'ADD' AS action, CASE WHEN ok THEN m.last_id + 2 * k ELSE product_id END AS product_id,
+         CASE WHEN ok THEN 'ok' ELSE 'invalid' END AS status,
+         CASE WHEN ok THEN upper(substring(category_name, 1, 3)) || upper(substring(company_name, 1, 3))
+              || lpad(CAST(m.last_id + 2 * k - 1 AS VARCHAR), 4, '0') END AS product_code
+  FROM k CROSS JOIN m),
+life AS (SELECT product_id, CAST(NULL AS BIGINT) AS created_seq FROM products
+         UNION ALL SELECT product_id, seq FROM adds WHERE status = 'ok'),
+ref AS (SELECT product_id FROM order_details UNION SELECT product_id FROM inventory),
+dels AS (
+  SELECT r.seq, r.product_id,
+         coalesce(l.product_id IS NOT NULL AND (l.created_seq IS NULL OR l.created_seq < r.seq), false) AS born,
+         coalesce(r.product_id IN (SELECT product_id FROM ref), false) AS referenced
+  FROM r LEFT JOIN life l ON r.product_id = l.product_id WHERE r.action = 'DELETE'),
+first_del AS (SELECT product_id, min(seq) AS deleted_seq FROM dels WHERE born AND NOT referenced GROUP BY 1),
+del_out AS (
+  SELECT d.seq, 'DELETE' AS action, d.product_id,
+         CASE WHEN NOT d.born THEN 'not_found' WHEN d.referenced THEN 'referenced'
+              WHEN d.seq = f.deleted_seq THEN 'ok' ELSE 'not_found' END AS status,
+         CAST(NULL AS VARCHAR) AS product_code
+  FROM dels d LEFT JOIN first_del f ON d.product_id = f.product_id),
+upd_out AS (
+  SELECT r.seq, 'UPDATE' AS action, r.product_id,
+         CASE WHEN NOT coalesce(l.product_id IS NOT NULL AND (l.created_seq IS NULL OR l.created_seq < r.seq)
+                                AND (f.deleted_seq IS NULL OR r.seq < f.deleted_seq), false) THEN 'not_found'
+              WHEN r.product_name IS NOT NULL AND length(r.product_name) > 100 THEN 'invalid'
+              ELSE 'ok' END AS status,
+         CAST(NULL AS VARCHAR) AS product_code
+  FROM r LEFT JOIN life l ON r.product_id = l.product_id LEFT JOIN first_del f ON r.product_id = f.product_id
+  WHERE r.action = 'UPDATE'),
+other AS (SELECT seq, action, product_id, 'invalid' AS status, CAST(NULL AS VARCHAR) AS product_code
+          FROM r WHERE action IS NULL OR action NOT IN ('ADD', 'UPDATE', 'DELETE'))
+SELECT * FROM adds UNION ALL SELECT * FROM del_out UNION ALL SELECT * FROM upd_out UNION ALL SELECT * FROM other
+"""

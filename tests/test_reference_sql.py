@@ -33,6 +33,7 @@ CASES = [
     (catalog.add_products, catalog.ADD_PRODUCTS_SQL),
     (catalog.update_products, catalog.UPDATE_PRODUCTS_SQL),
     (catalog.delete_products, catalog.DELETE_PRODUCTS_SQL),
+    (catalog.apply_product_requests, catalog.APPLY_PRODUCT_REQUESTS_SQL),
     (inventory.apply_inventory, inventory.APPLY_INVENTORY_SQL),
     (inventory.stock_movements, inventory.STOCK_MOVEMENTS_SQL),
     (inventory.low_stock_alerts, inventory.LOW_STOCK_ALERTS_SQL),
