@@ -203,7 +203,7 @@ def first_wins(candidates: DataFrame, stored: DataFrame, order: Sequence[str],
     rem = (cands.select("_pos", id_col, email_col)
            .join(taken_ids, id_col, "left_anti").join(taken_emails, email_col, "left_anti"))
     rem = cut_lineage(rem)
-    accepted = None
+    winners: list[DataFrame] = []
     while not rem.isEmpty():
         by_id = rem.groupBy(id_col).agg(F.min("_pos").alias("_mid"))
         by_email = rem.where(F.col(email_col).isNotNull()).groupBy(email_col).agg(F.min("_pos").alias("_mem"))
@@ -211,12 +211,15 @@ def first_wins(candidates: DataFrame, stored: DataFrame, order: Sequence[str],
                .where((F.col("_pos") == F.col("_mid")) & (F.col(email_col).isNull() | (F.col("_pos") == F.col("_mem"))))
                .select("_pos", id_col, email_col))
         win = cut_lineage(win)
-        accepted = win if accepted is None else cut_lineage(accepted.unionByName(win))
+        winners.append(win)
         rem = (rem.join(win.select(id_col), id_col, "left_anti")
                .join(win.where(F.col(email_col).isNotNull()).select(email_col), email_col, "left_anti"))
         rem = cut_lineage(rem)
-    if accepted is None:
+    if not winners:
         return cands.withColumn("accepted", F.lit(False)).drop("_pos")
+    accepted = winners[0]
+    for w in winners[1:]:
+        accepted = accepted.unionByName(w)
     flags = accepted.select("_pos", F.lit(True).alias("accepted"))
     return (cands.join(flags, "_pos", "left")
             .withColumn("accepted", F.coalesce("accepted", F.lit(False))).drop("_pos"))

@@ -28,17 +28,21 @@ def _max_id(df: DataFrame, col: str) -> int:
     return int(v) if v is not None else 0
 
 
-def _number(df: DataFrame, name: str, start: int) -> DataFrame:
+def file_positions(parsed: DataFrame) -> DataFrame:
+    """Each parsed file's position in load order (modification_time, path), one row per file."""
+    files = parsed.where(F.col("record_no") == 0).select(*ENTRY_KEY)
+    return cut_lineage(global_row_number(files, [F.col(c) for c in ENTRY_KEY[::-1]],
+                                         timestamp_key(F.col("modification_time")), "_file_no"))
+
+
+def _number(df: DataFrame, name: str, start: int, positions: DataFrame) -> DataFrame:
     """Ids ``start``, ``start + 1`` ... in load order (modification_time, path, record_no).
 
     The range buckets follow (file position, record number), so the records of one large file are
-    numbered by many tasks: files are first numbered among themselves (one row per file), and each
-    record's bucket key is file position x 10^10 + record number, non-decreasing in load order.
+    numbered by many tasks: each record's bucket key is file position x 10^10 + record number, which
+    is non-decreasing in load order.
     """
-    files = df.select(*ENTRY_KEY).distinct()
-    files = global_row_number(files, [F.col(c) for c in ENTRY_KEY[::-1]], timestamp_key(F.col("modification_time")),
-                              "_file_no")
-    staged = df.join(files, ENTRY_KEY)
+    staged = df.join(positions, ENTRY_KEY)
     key = F.col("_file_no").cast("double") * F.lit(1e10) + F.col("record_no").cast("double")
     return global_row_number(staged, [F.col(c) for c in LOAD_ORDER], key, name, start=start).drop("_file_no")
 
@@ -97,6 +101,7 @@ def inbox_run(landed: DataFrame, products: DataFrame, customers: DataFrame, empl
     status = S.file_ledger(files, parsed, run_time)
     routed = R.route_records(S.records_of(parsed))
 
+    positions = file_positions(parsed)
     prods = product_candidates(routed.where(F.col("entity") == "product"), categories, suppliers)
     custs = customer_candidates(routed.where(F.col("entity") == "customer"))
     employee_records = routed.where(F.col("entity") == "employee")
@@ -104,8 +109,10 @@ def inbox_run(landed: DataFrame, products: DataFrame, customers: DataFrame, empl
         employee_records = employee_records.where(F.lit(False))
     emps = employee_candidates(employee_records, employees)
 
-    new_products = _number(prods.where(F.col("reason").isNull()), "product_id", _max_id(products, "product_id") + 1)
-    new_customers = _number(custs.where(F.col("reason").isNull()), "customer_id", _max_id(customers, "customer_id") + 1)
+    new_products = _number(prods.where(F.col("reason").isNull()), "product_id", _max_id(products, "product_id") + 1,
+                           positions)
+    new_customers = _number(custs.where(F.col("reason").isNull()), "customer_id",
+                            _max_id(customers, "customer_id") + 1, positions)
     new_employees = emps.where(F.col("reason").isNull())
 
     rejected = (routed.where(F.col("entity") == "rejected")
@@ -155,8 +162,9 @@ def api_run(landed: DataFrame, categories: DataFrame, suppliers: DataFrame, firs
     custs = customer_candidates(cust_recs.where("is_valid").drop("is_valid", "reason"))
     custs = custs.unionByName(cust_recs.where(~F.col("is_valid")).select(*R.RECORD_KEY, "format", "reason", *R.customer_columns(),
                                                                          "fields"), allowMissingColumns=True)
-    new_products = _number(prods.where(F.col("reason").isNull()), "product_id", first_product_id)
-    new_customers = _number(custs.where(F.col("reason").isNull()), "customer_id", first_customer_id)
+    positions = file_positions(parsed)
+    new_products = _number(prods.where(F.col("reason").isNull()), "product_id", first_product_id, positions)
+    new_customers = _number(custs.where(F.col("reason").isNull()), "customer_id", first_customer_id, positions)
 
     loaded = (new_products.select(*ENTRY_KEY).unionByName(new_customers.select(*ENTRY_KEY))
               .groupBy(*ENTRY_KEY).agg(F.count(F.lit(1)).alias("n_loaded")))
