@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..io import cut_lineage
 from .ordering import global_row_number
 
 LOG_COLUMNS = ["table_name", "operation_type", "source_seq", "record_id", "log_id", "user_name",
@@ -46,7 +47,9 @@ def finish_log(rows: DataFrame, now: dt.datetime, user: str, first_id: int = 1)
     """Number the rows (by source seq, then table and operation) and stamp user and time."""
     kind = (F.when(F.col("table_name") == "products", 0).otherwise(1) * 10
             + F.when(F.col("operation_type") == "ERROR", 2).when(F.col("operation_type") == "ALERT", 1).otherwise(0))
-    staged = rows.withColumn("_kind", kind)
+    # The rows come from whole catalogue and stock runs; stage them once so the range bounds and the
+    # numbering read the staged rows instead of running those jobs again.
+    staged = cut_lineage(rows.withColumn("_kind", kind))
     numbered = global_row_number(staged, [F.col("source_seq"), F.col("_kind")], F.col("source_seq"), "log_id",
                                  start=first_id)
     return numbered.select("table_name", "operation_type", "source_seq", "record_id", "log_id",

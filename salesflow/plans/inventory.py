@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..io import read_table
 from ..operators import audit, inventory as inv, orders
-from .catalog import apply_product_requests_run, run_time, run_user
+from .catalog import apply_product_requests, run_time, run_user
 
 
 def inventory_run(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -51,9 +51,8 @@ def warehouse_stock(spark: SparkSession, folder: str) -> DataFrame:
 
 def operation_log(spark: SparkSession, folder: str) -> DataFrame:
     """Audit rows of one catalogue run and one stock run over the same tables."""
-    cat_res = apply_product_requests_run(spark, folder)
     stock_res = inventory_run(spark, folder)
-    rows = audit.catalogue_rows(cat_res["outcomes"]).unionByName(
+    rows = audit.catalogue_rows(apply_product_requests(spark, folder)).unionByName(
         audit.inventory_rows(stock_res["movements"], stock_res["alerts"], stock_res["errors"]))
     return audit.finish_log(rows, run_time(), run_user(spark))
 
