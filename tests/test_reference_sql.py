@@ -69,3 +69,21 @@ def test_odd_tables(spark, job, sql):
     import os
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+def test_operation_log_rows(spark, folder):
+    """Audit rows: ok catalogue requests, stock movements and alerts; ids 1..n without gaps."""
+    sql = f"""
+    WITH req AS ({catalog.APPLY_PRODUCT_REQUESTS_SQL}),
+    mv AS ({inventory.STOCK_MOVEMENTS_SQL}),
+    al AS ({inventory.LOW_STOCK_ALERTS_SQL})
+    SELECT 'products' AS table_name,
+           CASE action WHEN 'ADD' THEN 'INSERT' WHEN 'UPDATE' THEN 'UPDATE' ELSE 'DELETE' END AS operation_type,
+           seq AS source_seq, product_id AS record_id FROM req WHERE status = 'ok'
+    UNION ALL SELECT 'inventory', 'UPDATE', seq, product_id FROM mv
+    UNION ALL SELECT 'inventory', 'ALERT', seq, product_id FROM al
+    """
+    log = inventory.operation_log(spark, folder)
+    assert_same_rows(log, folder, sql, ["table_name", "operation_type", "source_seq", "record_id"])
+    ids = sorted(r.log_id for r in log.select("log_id").collect())
+    assert ids == list(range(1, len(ids) + 1))
