@@ -29,7 +29,7 @@ _PIECES = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 # How byte-level BPE cuts text into words.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Beyond so many encoded pieces, a task forgets those that the texts at hand do not use.
-_REMEMBERED = 600_000
+_REMEMBERED = 350_000
 
 
 def _byte_characters() -> dict[str, int]:
