@@ -26,7 +26,7 @@ from .executors import arrow_udf
 
 _CHUNKS = re.compile(f"[^{SPACES}]+")
 # Beyond so many tokenized chunks, a task forgets those that the text at hand does not use.
-_REMEMBERED = 800_000
+_REMEMBERED = 500_000
 
 
 class _ChunkTokenizer:
