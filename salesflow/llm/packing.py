@@ -25,8 +25,8 @@ from .bpe import SPACES
 from .executors import arrow_udf
 
 _CHUNKS = re.compile(f"[^{SPACES}]+")
-# Beyond so many tokenized chunks, a task forgets those that the text at hand does not use.
-_REMEMBERED = 500_000
+# A worker remembers the tokens of so many chunks, and of as many used before them.
+_REMEMBERED = 400_000
 
 
 class _ChunkTokenizer:
@@ -40,13 +40,17 @@ class _ChunkTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[bytes]:
         rows = [_CHUNKS.findall(t) for t in texts]
         used = set().union(*rows)
-        new = list(used - self._known.keys())
-        if len(self._known) + len(new) > _REMEMBERED:
-            self._known = {c: self._known[c] for c in used.intersection(self._known)}
+        if len(self._known) > _REMEMBERED:
+            self._known, self._before = {}, self._known
+        new = used - self._known.keys()
+        again = {c: self._before[c] for c in new & self._before.keys()}
+        self._known |= again
+        new = list(new - again.keys())
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
             for chunk, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
