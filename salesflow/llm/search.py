@@ -71,17 +71,20 @@ class _Shard:
     """An inverted index of the documents of one shard, for the terms that are asked for."""
 
     def __init__(self, docs: pa.Table, asked: np.ndarray, mean_words: float):
-        docs = docs.sort_by("doc_id").combine_chunks()
-        self.ids = docs.column("doc_id").to_numpy()
+        ids = docs.column("doc_id").to_numpy()
+        ranked = np.argsort(ids, kind="stable")  # equal scores are ordered by id
+        place = np.empty(len(ids), np.int32)
+        place[ranked] = np.arange(len(ids))
+        self.ids = ids[ranked]
         lists = docs.column("terms").combine_chunks()
         term, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
         count = docs.column("counts").combine_chunks().flatten().to_numpy()
-        doc = np.repeat(np.arange(len(self.ids)), sizes)
+        doc = np.repeat(place, sizes)
         use = asked[np.minimum(np.searchsorted(asked, term), len(asked) - 1)] == term if len(asked) else np.zeros(len(term), bool)
         term, count, doc = term[use], count[use], doc[use]
         order = np.lexsort((doc, term))
         term, count, self.doc = term[order], count[order], doc[order]
-        words = docs.column("words").to_numpy()[self.doc]
+        words = docs.column("words").to_numpy()[ranked][self.doc]
         self.impact = count * (K1 + 1) / (count + K1 * (1 - B + B * words / mean_words))
         block = self.doc // _BLOCK
         new = np.ones(len(term), bool)
@@ -145,6 +148,8 @@ def top_documents(bags: DataFrame, queries: DataFrame, mean_words: float, k: int
                 best, scores = shard.top(terms[a:z], weights[a:z], k)
                 if len(best):
                     found.append((query, [{"lost": -s, "doc_id": d} for d, s in zip(best.tolist(), scores.tolist())]))
+            del shard
+        pa.default_memory_pool().release_unused()
         hit = pa.list_(pa.struct([("lost", pa.float64()), ("doc_id", pa.int64())]))
         return pa.table([pa.array([q for q, _ in found], pa.int64()), pa.array([h for _, h in found], hit)], ["query_id", "hits"])
 
@@ -156,7 +161,7 @@ def top_documents(bags: DataFrame, queries: DataFrame, mean_words: float, k: int
     return found.groupBy("query_id").agg(best.alias("hits"))
 
 
-def similar(docs: DataFrame, asked: Column, k: int = 10, query_terms: int = 12, docs_per_shard: int = 8192) -> DataFrame:
+def similar(docs: DataFrame, asked: Column, k: int = 10, query_terms: int = 12, docs_per_shard: int = 4096) -> DataFrame:
     """For each of ``docs`` where ``asked`` holds, the ``k`` documents that answer it best, itself included.
 
     A document's query is made of its ``query_terms`` most telling terms: those with the largest product of count and
