@@ -47,9 +47,9 @@ def is_negative_number_text(v: Column) -> Column:
 
 def finite_decimal(v: Column, scale: int = 2, limit: float = 1e8) -> Column:
     """Finite number text below ``limit`` in absolute value, rounded half up to ``scale`` places; else null."""
-    exact = F.when(v.rlike(FINITE_PATTERN), F.trim(v).try_cast("decimal(38,10)"))
-    rounded = F.round(exact, scale).try_cast(f"decimal(10,{scale})")
-    return F.when(exact.isNotNull() & (F.abs(exact) < F.lit(limit)), rounded)
+    # The cast rounds the text half up, once; rounding to more places before would move ties.
+    rounded = F.when(v.rlike(FINITE_PATTERN), F.trim(v).try_cast(f"decimal(38,{scale})"))
+    return F.when(F.abs(rounded) < F.lit(limit), rounded.try_cast(f"decimal(10,{scale})"))
 
 
 def whole_number(v: Column) -> Column:

@@ -27,9 +27,8 @@ _BUCKET = "_bucket"
 
 
 def default_buckets(df: DataFrame) -> int:
-    """One bucket per shuffle partition, at least 1 and at most 4096."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(n, 4096))
+    """One bucket per shuffle partition."""
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def with_range_bucket(df: DataFrame, key: Column, buckets: int) -> DataFrame:
@@ -42,7 +41,7 @@ def with_range_bucket(df: DataFrame, key: Column, buckets: int) -> DataFrame:
     if buckets <= 1:
         return df.withColumn(_BUCKET, F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.select(F.percentile_approx(key, probs, 10000).alias("b")).first()["b"]
+    bounds = df.select(F.percentile_approx(key, probs, max(10000, 10 * buckets)).alias("b")).first()["b"]
     bounds = sorted(set(float(b) for b in (bounds or []) if b is not None and b not in (float("inf"), float("-inf"))))
     if not bounds:
         return df.withColumn(_BUCKET, F.lit(0))

@@ -331,7 +331,10 @@ def load_inbox(spark: SparkSession, landed: DataFrame, tables: dict[str, DataFra
     from ..streaming.state import write_batch
 
     for name in LOADED_TABLES:
-        write_batch(res[name].drop("fields"), f"{out}/{name}", run_id)
+        rows = res[name].drop("fields")
+        if name == "products":  # a loaded product starts without stock
+            rows = rows.withColumns({c: F.lit(0).cast("bigint") for c in ("units_in_stock", "units_on_order", "reorder_level")})
+        write_batch(rows, f"{out}/{name}", run_id)
     write_batch(res["ledger"], f"{out}/ledger", run_id)
     return res
 

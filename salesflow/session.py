@@ -8,6 +8,7 @@ checkpoint folder is taken from the cluster (``spark.checkpoint.dir``) and only
 
 from __future__ import annotations
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -32,7 +33,7 @@ def build_session(app: str, input_bytes: int, total_cores: int, checkpoint_dir:
     builder = SparkSession.builder.appName(app)
     for k, v in cluster_settings(input_bytes, total_cores).items():
         builder = builder.config(k, v)
-    spark = builder.getOrCreate()
-    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
-    return spark
+    # A running session does not accept the folder any more, and one that the cluster names stays.
+    if checkpoint_dir and not SparkConf().get("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    return builder.getOrCreate()

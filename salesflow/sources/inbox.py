@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ENTRY_KEY = ["path", "modification_time"]
+# Streams take files that landed late, whatever their time.
+ANY_AGE = "36500d"
 LOAD_ORDER = ["modification_time", "path", "record_no"]
 
 _PARSED_SCHEMA = ("path string, modification_time timestamp_ntz, format string, record_no long, "
@@ -61,7 +63,7 @@ def landed_from_folder(spark, inbox: str) -> DataFrame:
 
 def landed_stream(spark, inbox: str) -> DataFrame:
     """New files of a landing folder as a stream, in the landing-table shape."""
-    return _as_landed(spark.readStream.format("binaryFile").load(inbox))
+    return _as_landed(spark.readStream.format("binaryFile").option("maxFileAge", ANY_AGE).load(inbox))
 
 
 def file_entries(landed: DataFrame) -> DataFrame:
@@ -88,14 +90,23 @@ def _clean(s: str) -> str:
 
 
 def _json_text(v) -> str:
-    """Compact JSON text of a nested value, numbers as written."""
-    if isinstance(v, _NumberText):
-        return str(v)
-    if isinstance(v, dict):
-        return "{" + ", ".join(json.dumps(k, ensure_ascii=False) + ": " + _json_text(x) for k, x in v.items()) + "}"
-    if isinstance(v, list):
-        return "[" + ", ".join(_json_text(x) for x in v) + "]"
-    return json.dumps(v, ensure_ascii=False)
+    """Compact JSON text of a nested value, numbers as written.  Keeps its own stack: values may be nested deeply."""
+    out, todo = [], [v]
+    while todo:
+        v = todo.pop()
+        if isinstance(v, _NumberText):
+            out.append(str(v))
+        elif isinstance(v, (dict, list)):
+            items = v.items() if isinstance(v, dict) else ((None, x) for x in v)
+            parts = [_NumberText("{" if isinstance(v, dict) else "[")]
+            for i, (key, x) in enumerate(items):
+                name = "" if key is None else json.dumps(key, ensure_ascii=False) + ": "
+                parts += [_NumberText((", " if i else "") + name), x]
+            parts.append(_NumberText("}" if isinstance(v, dict) else "]"))
+            todo += reversed(parts)
+        else:
+            out.append(json.dumps(v, ensure_ascii=False))
+    return "".join(out)
 
 
 def _value_text(v):
@@ -140,14 +151,9 @@ def _json_records(text: str):
     for i, el in enumerate(doc, start=1):
         if not isinstance(el, dict):
             continue
-        keys, vals, non_string = [], [], []
-        for k, v in el.items():
-            t, is_str = _value_text(v)
-            keys.append(_clean(k))
-            vals.append(None if t is None else _clean(t))
-            if not is_str:
-                non_string.append(_clean(k))
-        out.append((i, keys, vals, sorted(non_string)))
+        fields = {_clean(k): _value_text(v) for k, v in el.items()}  # of keys that become equal, the last counts
+        vals = [None if t is None else _clean(t) for t, _ in fields.values()]
+        out.append((i, list(fields), vals, sorted(k for k, (_, is_str) in fields.items() if not is_str)))
     return True, len(doc), out
 
 
@@ -171,9 +177,9 @@ def _parse_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows.append((path, mtime, fmt, 0, ok, n, [], [], []))
             for rec_no, keys, vals, ns in recs:
                 rows.append((path, mtime, fmt, rec_no, True, 0, keys, vals, ns))
-            if len(rows) >= 5000:
-                yield pd.DataFrame(rows, columns=cols)
-                rows = []
+                if len(rows) >= 5000:
+                    yield pd.DataFrame(rows, columns=cols)
+                    rows = []
         if rows:
             yield pd.DataFrame(rows, columns=cols)
 

@@ -134,3 +134,19 @@ def test_landing_folder_is_read_like_the_landing_table(spark):
     assert led == {"a.csv": ("archive", 1, 1), "b.JSON": ("archive", 1, 1)}
     assert [r.product_id for r in res["products"].collect()] == [6]
     assert [r.customer_id for r in res["customers"].collect()] == [10]
+
+
+def test_odd_json_documents_parse():
+    """Made-up documents: keys that become equal once cleaned, and a value nested 700 deep."""
+    from salesflow.sources.inbox import _json_records
+    assert _json_records('[{"\\ud800": 1, "\\ud801": "b"}]') == (True, 1, [(1, ["\ufffd"], ["b"], [])])
+    ok, n, records = _json_records('[{"a": ' + "[" * 700 + "1.50" + "]" * 700 + "}]")
+    assert ok and n == 1 and records[0][2] == ["[" * 700 + "1.50" + "]" * 700]
+
+
+def test_prices_are_rounded_once(spark):
+    from pyspark.sql import functions as F
+    from salesflow.functions.checks import finite_decimal
+    texts = ["1.00499999999995", "1.005", "-1.005", "99999999.994", "99999999.995", "1e3"]
+    got = [str(r[0]) for r in spark.createDataFrame([(t,) for t in texts], "t string").select(finite_decimal(F.col("t"))).collect()]
+    assert got == ["1.00", "1.01", "-1.01", "99999999.99", "None", "1000.00"]
