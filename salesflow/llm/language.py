@@ -80,7 +80,7 @@ class LanguageModel:
                 np.add.at(x, (text[whole], code[whole]), 1)
             row += len(offsets) - 1
         x /= np.maximum(x.sum(1, keepdims=True), 1)
-        scale = 1 / np.sqrt(x.mean(0) + 1e-6)
+        scale = 1 / np.sqrt(x.sum(0) / max(1, len(texts)) + 1e-6)
         x *= scale
         truth = np.array([self.languages.index(z) for z in languages], np.int64)
         # (groups, first, second): a machine that votes for one of two families or of two languages

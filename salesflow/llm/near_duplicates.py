@@ -90,7 +90,7 @@ def links(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """The smallest ``node`` reachable from each node of ``edges`` (``a`` > ``b``), as ``root``.
+    """The smallest value reachable from each ``node`` of ``edges`` (``a`` > ``b``), as ``root``; roots have no row.
 
     Alternates two steps until nothing changes: every node points its larger neighbours, then its smaller
     ones, to the smallest node it knows.  The rounds grow with the logarithm of a chain's length.  Each
