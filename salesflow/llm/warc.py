@@ -45,7 +45,7 @@ def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     block = _HTTP + (payload if refers_to is None else b"")
     head += [f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     raw = "\r\n".join(["WARC/1.1", *head, "", ""]).encode() + block + b"\r\n\r\n"
-    return gzip.compress(raw, 6, mtime=0), digest, kind
+    return gzip.compress(raw, 2, mtime=0), digest, kind
 
 
 def _parsed(record: bytes) -> dict:
