@@ -1,6 +1,6 @@
 """Arrow text columns as flat byte arrays, so that numpy works on many texts at once.
 
-Executor-side helpers: the operators call them inside Arrow UDFs, a few megabytes of text at a time.
+Executor-side helpers: the operators call them inside Arrow UDFs, about a megabyte of text at a time.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[bytes, np.ndarray]]:

@@ -26,7 +26,7 @@ from .executors import arrow_udf
 
 _CHUNKS = re.compile(f"[^{SPACES}]+")
 # A worker remembers the tokens of so many chunks, and of as many used before them.
-_REMEMBERED = 400_000
+_REMEMBERED = 300_000
 
 
 class _ChunkTokenizer:
@@ -66,7 +66,7 @@ def _tokenizer(path: str) -> _ChunkTokenizer:
 _PIECE = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 
 
-def _runs(texts: list[str], characters: int = 1 << 21) -> Iterator[list[str]]:
+def _runs(texts: list[str], characters: int = 1 << 20) -> Iterator[list[str]]:
     run, size = [], 0
     for t in texts:
         run.append(t)
