@@ -24,13 +24,18 @@ from ..io import cut_lineage
 from .bpe import SPACES
 from .executors import arrow_udf
 
-_CHUNKS = re.compile(f"[^{SPACES}]+")
+# Runs of text without white space, less the plain word before a sign that some start with.
+_CHUNKS = re.compile(rf"[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[!-/:-@\[-`{{-~])|[^{SPACES}]+")
 # A worker remembers the tokens of so many chunks, and of as many used before them.
 _REMEMBERED = 300_000
 
 
 class _ChunkTokenizer:
-    """Token ids of texts by a tokenizer that drops white space: each distinct chunk is tokenized once."""
+    """Token ids of texts, where each distinct chunk is tokenized once.
+
+    The tokenizer drops white space, lower-cases and parts words from the signs after them.  So a word of the letters
+    a to z needs none of its normalizing and splitting, only its merges.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -50,7 +55,12 @@ class _ChunkTokenizer:
         new = used - self._known.keys()
         again = {c: self._before[c] for c in new & self._before.keys()}
         self._known |= again
-        new = list(new - again.keys())
+        new -= again.keys()
+        plain = {c for c in new if c.isascii() and c.isalpha()}
+        merge = self._tokenizer.model.tokenize
+        for word in plain:
+            self._known[word] = np.array([t.id for t in merge(word.lower())], "<u4").tobytes()
+        new = list(new - plain)
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
             for chunk, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
@@ -190,12 +200,12 @@ def pack(pieces: DataFrame, capacity: int, order: list[str]) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096) -> DataFrame:
     """Tokenize ``text`` of ``docs`` and pack all documents into sequences of at most ``capacity`` tokens.
 
-    ``tokenizer`` is the path, on every executor, of a tokenizer file that drops white space.  Each
-    document's ids end with ``end_id``; a null text has no other.  Only longer documents are cut, into
-    pieces of ``capacity`` tokens and a rest.  Returns for each piece ``doc_id``, ``piece`` (from 0),
-    ``start`` (ids of the document before it), ``length``, ``ids_crc32`` (of its ids as little-endian
-    unsigned 32-bit numbers), ``sequence_id`` and ``offset``.  Sequences have no gaps.  Rows with a repeated or
-    null ``doc_id`` are documents of their own.
+    ``tokenizer`` is the path, on every executor, of a BPE tokenizer file that lower-cases, drops white
+    space and parts words from the signs after them.  Each document's ids end with ``end_id``; a null text
+    has no other.  Only longer documents are cut, into pieces of ``capacity`` tokens and a rest.  Returns
+    for each piece ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before it), ``length``,
+    ``ids_crc32`` (of its ids as little-endian unsigned 32-bit numbers), ``sequence_id`` and ``offset``.
+    Sequences have no gaps.  Rows with a repeated or null ``doc_id`` are documents of their own.
     """
     pieces = docs.select("doc_id", F.inline(token_pieces(tokenizer, end_id, capacity)("text")))
     placed = pack(cut_lineage(pieces), capacity, ["doc_id", "piece", "ids_crc32"])
