@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import line_revenue
@@ -35,7 +35,7 @@ def sales_analysis(lines: DataFrame, start, end) -> DataFrame:
     # The groups are read three times (two sets of range bounds and the result): materialise them once.
     ranked = global_rank(cut_lineage(groups), "total_revenue", "revenue_rank")
     order = [F.col("order_date"), F.col("product_name"), F.col("category_name")]
-    out = global_neighbours(ranked, order, timestamp_key(F.col("order_date")), "total_revenue",
+    out = global_neighbours(cut_lineage(ranked), order, timestamp_key(F.col("order_date")), "total_revenue",
                             "prev_period_revenue", "next_period_revenue")
     return (out.select("product_name", "category_name", "order_date", "total_quantity", "total_revenue",
                        "avg_price", "revenue_rank", "prev_period_revenue", "next_period_revenue")
@@ -48,12 +48,12 @@ def revenue_rank(lines: DataFrame) -> DataFrame:
              .groupBy("product_name", "category_name")
              .agg(F.sum("quantity").cast("long").alias("total_quantity"),
                   F.sum("line_revenue").cast("decimal(18,2)").alias("total_revenue")))
-    return global_rank(pairs, "total_revenue", "revenue_rank")
+    return global_rank(cut_lineage(pairs), "total_revenue", "revenue_rank")
 
 
 def adjacent_revenue(lines: DataFrame) -> DataFrame:
     """Each sales day's revenue with the revenue of the previous and next day that has sales."""
-    days = period_totals(lines, [DAILY]).select("period_start", "total_revenue")
+    days = cut_lineage(period_totals(lines, [DAILY]).select("period_start", "total_revenue"))
     return global_neighbours(days, [F.col("period_start")], F.unix_date("period_start"), "total_revenue",
                              "prev_revenue", "next_revenue")
 
@@ -118,6 +118,28 @@ def customer_monthly_orders(orders: DataFrame, details: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("rev"), F.lit(0)).cast("decimal(18,2)").alias("total_revenue")))
 
 
+def customer_retention(orders: DataFrame, details: DataFrame) -> DataFrame:
+    """Per month of customers' first orders and month since: how many of them order again, and what they spend.
+
+    Orders are summed per customer and month before the cohorts are found, so a customer with a large
+    share of the orders has one row a month.
+    """
+    per_order = details.groupBy("order_id").agg(F.sum(line_revenue_col()).alias("rev"))
+    month = period_start(F.to_date("order_date"), MONTHLY)
+    dated = orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    monthly = (dated.select("order_id", "customer_id", month.alias("month")).join(per_order, "order_id", "left")
+               .groupBy("customer_id", "month").agg(F.count(F.lit(1)).alias("n"), F.sum("rev").alias("rev")))
+    cohorts = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    active = (cohorts.groupBy("cohort_month", "month")
+              .agg(F.count(F.lit(1)).alias("n_active"), F.sum("n").alias("n_orders"),
+                   F.coalesce(F.sum("rev"), F.lit(0)).cast("decimal(18,2)").alias("total_revenue")))
+    first = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("n_active")))
+    since = ((F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")).cast("long")
+    return active.select("cohort_month", since.alias("months_since"),
+                         first.over(Window.partitionBy("cohort_month")).alias("n_customers"),
+                         "n_active", "n_orders", "total_revenue")
+
+
 def supplier_monthly_revenue(lines_with_supplier: DataFrame) -> DataFrame:
     """Per month and supplier id: lines, quantity and revenue; lines of products without a known
     supplier form the null group."""

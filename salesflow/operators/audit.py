@@ -56,5 +56,5 @@ def finish_log(rows: DataFrame, now: dt.datetime, user: str, first_id: int = 1)
                            F.lit(user).alias("user_name"), F.lit(now).alias("operation_date"), "additional_info")
 
 
-def catalogue_log(outcomes: DataFrame, now: dt.datetime, user: str) -> DataFrame:
-    return finish_log(catalogue_rows(outcomes), now, user)
+def catalogue_log(outcomes: DataFrame, now: dt.datetime, user: str, first_id: int = 1) -> DataFrame:
+    return finish_log(catalogue_rows(outcomes), now, user, first_id)

@@ -51,7 +51,7 @@ def backfill_rows(lines: DataFrame, start, end) -> tuple[DataFrame, DataFrame]:
     from all of its lines.
     """
     start, end = _as_date(start), _as_date(end)
-    facts = _facts_between(lines, start, end)
+    facts = cut_lineage(_facts_between(lines, start, end))
     days = (summaries_from_facts(facts.where(F.col("day").between(F.lit(start), F.lit(end))), [DAILY]))
     active = active_periods(days, start, end)
     wider = summaries_from_facts(facts, (MONTHLY, QUARTERLY, YEARLY)).join(active, KEY, "left_semi")

@@ -184,7 +184,10 @@ def api_run(landed: DataFrame, categories: DataFrame, suppliers: DataFrame, firs
                    F.when(F.col("status") == "ok", F.coalesce("n_loaded", F.lit(0))).otherwise(F.lit(0))
                    .cast("long").alias("n_loaded"))
            .withColumn("n_rejected", F.col("n_records") - F.col("n_loaded")))
-    return {"responses": out, "products": new_products, "customers": new_customers}
+    rejected = (prods.withColumn("entity", F.lit("product")).select(*R.RECORD_KEY, "entity", "reason", "fields")
+                .unionByName(custs.withColumn("entity", F.lit("customer")).select(*R.RECORD_KEY, "entity", "reason", "fields"))
+                .where(F.col("reason").isNotNull()))
+    return {"responses": out, "products": new_products, "customers": new_customers, "rejected": rejected}
 
 
 def lenient_employee_run(landed: DataFrame, employees: DataFrame) -> DataFrame:
@@ -286,6 +289,30 @@ def ingest_api(spark: SparkSession, folder: str) -> DataFrame:
                                    "n_rejected")
 
 
+def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every inbox or API record that was not loaded, with its content and the kind of its first fault."""
+    t = partial(read_table, spark, folder)
+    api = api_run(t("inbox_files"), t("product_categories"), t("suppliers"), 1, 1)["rejected"]
+    inbox = _run(spark, folder)["rejected"].select(*R.RECORD_KEY, "entity", "reason", "fields")
+    kind = (F.when(F.col("entity") == "rejected", "unrouted")
+            .when(F.col("reason").isin("unknown_category", "unknown_supplier"), "unknown_parent")
+            .when(F.col("reason") == "duplicate_key", "duplicate_key").otherwise("invalid"))
+    return (inbox.withColumn("channel", F.lit("inbox")).unionByName(api.withColumn("channel", F.lit("api")))
+            .select("channel", *R.RECORD_KEY, "entity", kind.alias("reason"), "fields"))
+
+
+def run_quarantine_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Add the rejected records of ``folder`` that ``out`` does not hold yet; returns the whole quarantine table."""
+    from ..streaming.state import earlier_batches, next_value, write_batch
+
+    root, rows = f"{out}/rejected_records", rejected_records(spark, folder)
+    held = earlier_batches(spark, root)
+    if held is not None:
+        rows = rows.join(held.select("channel", *R.RECORD_KEY), ["channel", *R.RECORD_KEY], "left_anti")
+    write_batch(rows, root, next_value(spark, root, "batch"))
+    return spark.read.parquet(root)
+
+
 def load_employees_lenient(spark: SparkSession, folder: str) -> DataFrame:
     t = partial(read_table, spark, folder)
     return lenient_employee_run(t("inbox_files"), t("employees")).select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..io import read_table
 from ..operators import audit, inventory as inv, orders
+from ..streaming.state import batch_path, latest_snapshot, next_value, unseen, write_batch
 from .catalog import apply_product_requests, run_time, run_user
 
 
@@ -29,6 +30,51 @@ def inventory_run(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
             "alerts": inv.low_stock_alerts(movements, products), "errors": inv.stock_errors(events.where(F.lit(False)))}
 
 
+def store_line_events(changes: DataFrame, inventory: DataFrame, warehouses: DataFrame, products: DataFrame,
+                      out: str, run_id: int, user: str) -> None:
+    """Apply the order-line events of ``changes`` that no earlier run applied, as run ``run_id`` of the tables in ``out``.
+
+    The next stock table builds on that of the run before (``inventory`` for the first); movements, alerts and
+    audit rows are added.  The list of applied events is written last and commits the run: one that stopped
+    before is run again with its id and rewrites its slices.  Without a warehouse, each event leaves an error row.
+    """
+    spark = changes.sparkSession
+    new = unseen(spark, inv.line_events(changes, products), f"{out}/seen", run_id)
+    stock = latest_snapshot(spark, f"{out}/inventory", run_id)
+    if stock is None:
+        stock = inventory.select("warehouse_id", "product_id", "quantity")
+    wh = inv.default_warehouse(warehouses)
+    none = new.where(F.lit(False))
+    movements = inv.stock_movements(none if wh is None else new, stock, -1 if wh is None else wh)
+    alerts = inv.low_stock_alerts(movements, products)
+    rows = audit.inventory_rows(movements, alerts, inv.stock_errors(new if wh is None else none))
+    log = audit.finish_log(rows, run_time(), user, next_value(spark, f"{out}/operation_logs", "log_id", run_id))
+    write_batch(movements, f"{out}/movements", run_id)
+    write_batch(alerts, f"{out}/alerts", run_id)
+    write_batch(log, f"{out}/operation_logs", run_id)
+    write_batch(inv.apply_inventory(new, stock, wh), f"{out}/inventory", run_id)
+    write_batch(new.select("seq"), f"{out}/seen", run_id)
+
+
+def run_inventory_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The scheduled stock run: apply new events of the change feed in ``folder``; returns the stock table written to ``out``."""
+    t = partial(read_table, spark, folder)
+    run_id = next_value(spark, f"{out}/seen", "batch")
+    store_line_events(t("change_feed"), t("inventory"), t("warehouses"), t("products"), out, run_id, run_user(spark))
+    return spark.read.parquet(batch_path(f"{out}/inventory", run_id))
+
+
+def run_order_merge_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the orders of ``folder`` with its change feed applied, all columns, as the next version in ``out``.
+
+    Each version is made from the stored orders and the whole feed, so a run that stopped is just run again.
+    """
+    run_id = next_value(spark, f"{out}/sales_orders", "batch")
+    merged = orders.merge_order_changes(read_table(spark, folder, "sales_orders"), read_table(spark, folder, "change_feed"))
+    write_batch(merged.drop("is_new"), f"{out}/sales_orders", run_id)
+    return spark.read.parquet(batch_path(f"{out}/sales_orders", run_id))
+
+
 def apply_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return inventory_run(spark, folder)["inventory"]
 

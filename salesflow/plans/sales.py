@@ -144,6 +144,10 @@ def approx_distinct_buyers_monthly(spark: SparkSession, folder: str) -> DataFram
     return analysis.distinct_buyers_monthly(read_table(spark, folder, "sales_orders"))
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.customer_retention(read_table(spark, folder, "sales_orders"), read_table(spark, folder, "order_details"))
+
+
 def customer_monthly_orders(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.customer_monthly_orders(read_table(spark, folder, "sales_orders"),
                                             read_table(spark, folder, "order_details"))
@@ -359,6 +363,21 @@ WHERE o.customer_id IS NOT NULL AND o.order_date IS NOT NULL
 GROUP BY 1, 2
 """
 
+CUSTOMER_RETENTION_SQL = """
+WITH o AS (
+  SELECT order_id, customer_id, CAST(date_trunc('month', order_date) AS DATE) AS m,
+         min(CAST(date_trunc('month', order_date) AS DATE)) OVER (PARTITION BY customer_id) AS c
+  FROM sales_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+size AS (SELECT c, count(DISTINCT customer_id) AS n_customers FROM o GROUP BY 1),
+rev AS (SELECT order_id, sum(CAST(CAST(quantity AS DECIMAL(20,0)) * unit_price AS DECIMAL(18,2))) AS r
+        FROM order_details GROUP BY 1)
+SELECT c AS cohort_month, date_diff('month', c, m) AS months_since, n_customers,
+       count(DISTINCT customer_id) AS n_active, count(*) AS n_orders,
+       CAST(coalesce(sum(r), 0) AS DECIMAL(18,2)) AS total_revenue
+FROM o JOIN size USING (c) LEFT JOIN rev USING (order_id)
+GROUP BY c, m, n_customers
+"""
+
 SUPPLIER_MONTHLY_REVENUE_SQL = """
 SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS period_start, s.supplier_id,
        count(*) AS n_lines, CAST(sum(d.quantity) AS BIGINT) AS total_quantity,

@@ -27,6 +27,7 @@ CASES = [
     (sales.adjacent_revenue, sales.ADJACENT_REVENUE_SQL),
     (sales.category_monthly_revenue, sales.CATEGORY_MONTHLY_REVENUE_SQL),
     (sales.customer_monthly_orders, sales.CUSTOMER_MONTHLY_ORDERS_SQL),
+    (sales.customer_retention, sales.CUSTOMER_RETENTION_SQL),
     (sales.supplier_monthly_revenue, sales.SUPPLIER_MONTHLY_REVENUE_SQL),
     (catalog.product_codes, catalog.PRODUCT_CODES_SQL),
     (catalog.assign_ids, catalog.ASSIGN_IDS_SQL),
