@@ -149,7 +149,7 @@ def tokenizer(path: str) -> Bpe:
     return Bpe(path)
 
 
-def _runs(texts: list[str], characters: int = 1 << 21) -> Iterator[list[str]]:
+def runs(texts: list[str], characters: int = 1 << 21) -> Iterator[list[str]]:
     run, size = [], 0
     for t in texts:
         run.append(t)
@@ -172,7 +172,7 @@ def encode(path: str):
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = tokenizer(path)
         for batch in texts:
-            yield pa.array([x for run in _runs(batch.fill_null("").to_pylist()) for x in bpe.encode(run)], pa.binary())
+            yield pa.array([x for run in runs(batch.fill_null("").to_pylist()) for x in bpe.encode(run)], pa.binary())
 
     return ids
 

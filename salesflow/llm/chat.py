@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .bpe import Bpe
+from .bpe import Bpe, runs
 from .executors import arrow_udf
 
 # How the marks are written, in the order of their ids: start of a turn, end of its role, end of the turn.
@@ -52,6 +52,13 @@ def _tokenizers(path: str):
     return encoder, Bpe(path)
 
 
+def _segments(encoder, texts: list[str]) -> Iterator[np.ndarray]:
+    """The ids of each text.  Texts are encoded a run at a time, as the encoder's results are far larger than the ids."""
+    for run in runs(texts, characters=1 << 18):
+        for found in encoder.encode_batch_fast(run, add_special_tokens=False):
+            yield np.array(found.ids, np.int32)
+
+
 def format_turns(turns: DataFrame, tokenizer: str, learned: str = "assistant") -> DataFrame:
     """Format every turn: adds ``ids`` and ``loss`` (0 or 1 for each id) to ``turns``.
 
@@ -66,11 +73,11 @@ def format_turns(turns: DataFrame, tokenizer: str, learned: str = "assistant") -
         start, role_end, end = range(len(bpe.text), len(bpe.text) + len(MARKS))
         for roles, texts in batches:
             roles, texts = roles.fill_null("").to_pylist(), texts.fill_null("").to_pylist()
-            segments = encoder.encode_batch([escape(x) for pair in zip(roles, texts) for x in pair], add_special_tokens=False)
+            segments = _segments(encoder, [escape(x) for pair in zip(roles, texts) for x in pair])
             ids, loss = [], []
-            for i, role in enumerate(roles):
-                head, body = segments[2 * i].ids, segments[2 * i + 1].ids
-                row = np.array([start, *head, role_end, *body, end], np.int32)
+            for role in roles:
+                head, body = next(segments), next(segments)
+                row = np.concatenate([[start], head, [role_end], body, [end]]).astype(np.int32)
                 steps = np.zeros(len(row), np.int8)
                 if role == learned:
                     steps[len(head) + 2] += 1
