@@ -1,10 +1,13 @@
-"""Exact top-k search by BM25 over sharded inverted indexes with block-max pruning.
+"""Exact top-k search by BM25 for queries as long as whole documents, over sharded indexes.
 
-Documents are dealt to shards of bounded size.  In a shard, each term's postings lie in blocks of neighbouring
-documents, and each block keeps its largest contribution.  As in block-max WAND, the sum of a block's maxima bounds
-any score in it: blocks are visited from the highest bound down, and none whose bound is under the k-th best
-score so far is opened.  Term weights use the statistics of all documents, so the shards' lists
-merge into exactly the list that one index would give.
+Documents are dealt to shards of bounded size.  A long query shares some word with almost every document, so nothing
+can be skipped, and every document of a shard is scored.  The terms that many documents have are scored by a matrix
+product in single precision, the others by their postings.  Documents that may be among the best k by these scores
+are then scored anew in double precision, always in the same order, so equal documents have equal scores.  Term weights
+use the statistics of all documents, so the shards' lists merge into exactly the list that one index would give.
+
+Queries are stored in the shared folder, and each shard reads them from there a batch at a time.  A task holds one
+shard and one batch of queries, however many queries there are.  The folder is reached through ``pyarrow.fs``.
 """
 
 from __future__ import annotations
@@ -13,15 +16,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..io import cut_lineage
+from ..io import cut_lineage, run_folder, write_table
 from .arrays import Words, slices
 from .executors import arrow_udf, send_package
 
 K1, B = 1.2, 0.75
-_BLOCK = 64  # documents
+_COMMON = 16  # a term is common if one in so many documents of the shard has it
+_TOGETHER = 32  # queries scored at once
+_POSTINGS = 1 << 20  # looked up at once, unless one query or document has more
+_ROUNDING = 1e-3  # well over the relative error of the first scores
 
 
 def _bags(data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -68,54 +76,77 @@ def document_frequencies(bags: DataFrame) -> DataFrame:
 
 
 class _Shard:
-    """An inverted index of the documents of one shard, for the terms that are asked for."""
+    """The documents of one shard by smaller id, with their terms, and each term's documents."""
 
-    def __init__(self, docs: pa.Table, asked: np.ndarray, mean_words: float):
+    def __init__(self, docs: pa.Table, mean_words: float):
         ids = docs.column("doc_id").to_numpy()
         ranked = np.argsort(ids, kind="stable")  # equal scores are ordered by id
-        place = np.empty(len(ids), np.int32)
-        place[ranked] = np.arange(len(ids))
         self.ids = ids[ranked]
         lists = docs.column("terms").combine_chunks()
-        term, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
-        count = docs.column("counts").combine_chunks().flatten().to_numpy()
-        doc = np.repeat(place, sizes)
-        use = asked[np.minimum(np.searchsorted(asked, term), len(asked) - 1)] == term if len(asked) else np.zeros(len(term), bool)
-        term, count, doc = term[use], count[use], doc[use]
-        order = np.lexsort((doc, term))
-        term, count, self.doc = term[order], count[order], doc[order]
-        words = docs.column("words").to_numpy()[ranked][self.doc]
+        sizes = lists.value_lengths().to_numpy()
+        self.size = sizes[ranked].astype(np.int64)
+        self.start = np.cumsum(self.size) - self.size  # of each document's terms
+        order = _ranges((np.cumsum(sizes) - sizes)[ranked], np.cumsum(sizes)[ranked])
+        self.terms, self.term = np.unique(lists.flatten().to_numpy()[order], return_inverse=True)
+        count = docs.column("counts").combine_chunks().flatten().to_numpy()[order]
+        doc = np.repeat(np.arange(len(ids)), self.size)
+        words = docs.column("words").to_numpy()[ranked][doc]
         self.impact = count * (K1 + 1) / (count + K1 * (1 - B + B * words / mean_words))
-        block = self.doc // _BLOCK
-        new = np.ones(len(term), bool)
-        new[1:] = (term[1:] != term[:-1]) | (block[1:] != block[:-1])
-        self.start = np.flatnonzero(new)  # of each term's blocks, in the postings
-        self.end = np.append(self.start[1:], len(term))
-        self.block, self.term = block[self.start], term[self.start]
-        self.most = np.maximum.reduceat(self.impact, self.start) if len(term) else self.impact
-        self.blocks = len(self.ids) // _BLOCK + 1
-
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` documents with any of the terms, equal scores by smaller id."""
-        low, high = np.searchsorted(self.term, terms, "left"), np.searchsorted(self.term, terms, "right")
-        parts = _ranges(low, high)
-        weight = np.repeat(weights, high - low)
-        bounds = np.bincount(self.block[parts], weight * self.most[parts], self.blocks)
-        order = np.argsort(-bounds, kind="stable")[:np.count_nonzero(bounds)]
-        found, scores, at, step = np.empty(0, np.int64), np.empty(0), 0, 4
-        while at < len(order) and (len(found) < k or bounds[order[at]] * (1 + 1e-9) >= scores[-1]):
-            opened = np.zeros(self.blocks, bool)
-            opened[order[at:at + step]] = True
-            mine = opened[self.block[parts]]
-            start, end = self.start[parts[mine]], self.end[parts[mine]]
-            postings = _ranges(start, end)
-            doc, place = np.unique(self.doc[postings], return_inverse=True)
-            score = np.bincount(place, self.impact[postings] * np.repeat(weight[mine], end - start), len(doc))
-            found, scores = np.append(found, doc), np.append(scores, score)
-            best = np.lexsort((found, -scores))[:k]
-            found, scores = found[best], scores[best]
-            at, step = at + step, step * 2
-        return self.ids[found], scores
+        by_term = np.argsort(self.term, kind="stable")
+        self.found_in, self.found_impact = doc[by_term], self.impact[by_term]
+        self.df = np.bincount(self.term, minlength=len(self.terms))
+        self.first = np.cumsum(self.df) - self.df  # of each term's documents
+        common = self.df * _COMMON > len(ids)
+        self.column = np.where(common, np.cumsum(common) - 1, -1)
+        self.matrix = np.zeros((np.count_nonzero(common), len(ids)), np.float32)
+        mine = self.column[self.term] >= 0
+        self.matrix[self.column[self.term[mine]], doc[mine]] = self.impact[mine]
+        self.weights = np.zeros((_TOGETHER, len(self.terms)))
+
+    def top(self, ends: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The best ``k`` documents with any term of each query, best first and equal scores by smaller id.
+
+        Query i has the terms from ``ends[i]`` to ``ends[i + 1]``.  Returns the query, document id and score of each hit.
+        """
+        place = np.minimum(np.searchsorted(self.terms, terms), max(0, len(self.terms) - 1))
+        known = np.flatnonzero(self.terms[place] == terms) if len(self.terms) else np.empty(0, np.int64)
+        query, term, weight = np.repeat(np.arange(len(ends) - 1), np.diff(ends))[known], place[known], weights[known]
+        cut = np.searchsorted(query, np.arange(len(ends)))
+        rare = np.append(0, np.cumsum(np.where(self.column[term] < 0, self.df[term], 0)))[cut]
+        hits, at = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
+        while at < len(ends) - 1:
+            end = min(at + _TOGETHER, max(at + 1, int(np.searchsorted(rare, rare[at] + _POSTINGS, "right")) - 1), len(ends) - 1)
+            part = slice(cut[at], cut[end])
+            row, doc, score = self._best(query[part] - at, term[part], weight[part], end - at, k)
+            hits.append((row + at, self.ids[doc], score))
+            at = end
+        return tuple(np.concatenate(x) for x in zip(*hits))
+
+    def _best(self, row: np.ndarray, term: np.ndarray, weight: np.ndarray, rows: int, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        docs, column = len(self.ids), self.column[term]
+        common, rare = column >= 0, column < 0
+        asked = np.zeros((rows, len(self.matrix)), np.float32)
+        asked[row[common], column[common]] = weight[common]
+        start, size = self.first[term[rare]], self.df[term[rare]]
+        at = _ranges(start, start + size)
+        rough = asked @ self.matrix + np.bincount(np.repeat(row[rare] * docs, size) + self.found_in.take(at),
+                                                  self.found_impact.take(at) * np.repeat(weight[rare], size), rows * docs).reshape(rows, docs)
+        least = np.partition(rough, docs - k, axis=1)[:, docs - k] if docs > k else np.zeros(rows)
+        query, doc = np.nonzero((rough > 0) & (rough >= least[:, None] * (1 - _ROUNDING)))
+        score, total, done = np.empty(len(doc)), np.append(0, np.cumsum(self.size[doc])), 0
+        self.weights[row, term] = weight
+        while done < len(doc):
+            end = max(done + 1, int(np.searchsorted(total, total[done] + _POSTINGS, "right")) - 1)
+            start, size = self.start[doc[done:end]], self.size[doc[done:end]]
+            at = _ranges(start, start + size)
+            parts = self.weights.take(np.repeat(query[done:end] * len(self.terms), size) + self.term.take(at)) * self.impact.take(at)
+            score[done:end] = np.bincount(np.repeat(np.arange(end - done), size), parts, end - done)
+            done = end
+        self.weights[row, term] = 0
+        order = np.lexsort((doc, -score, query))
+        query, doc, score = query[order], doc[order], score[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return query[best], doc[best], score[best]
 
 
 def _ranges(start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -127,47 +158,44 @@ def _ranges(start: np.ndarray, end: np.ndarray) -> np.ndarray:
 def top_documents(bags: DataFrame, queries: DataFrame, mean_words: float, k: int, shards: int, queries_per_block: int = 4096) -> DataFrame:
     """The best ``k`` documents of ``bags`` for each query: ``query_id`` and ``hits``, best first.
 
-    ``bags`` has ``doc_id``, ``terms``, ``counts`` and ``words``; ``queries`` has ``query_id``, ``terms`` and ``weights``.
-    Queries go to every shard in packed blocks.  Equal scores are ordered by the smaller ``doc_id``.
+    ``bags`` has ``doc_id``, ``terms``, ``counts`` and ``words``; ``queries`` has ``query_id``, ``terms`` (each once) and
+    ``weights`` over 0.  Every shard reads all queries, ``queries_per_block`` at a time.  Equal scores are ordered by the
+    smaller ``doc_id``.
     """
-    blocks = -(-queries.count() // queries_per_block)
-    packed = (queries.groupBy(F.pmod(F.xxhash64("query_id"), F.lit(max(1, blocks))).alias("_block"))
-              .agg(F.collect_list(F.struct("query_id", "terms", "weights")).alias("queries"))
-              .select("queries", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")))
+    folder = run_folder(bags.sparkSession, "queries")
+    write_table(queries.select("query_id", "terms", "weights"), folder)
     dealt = bags.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")).select("shard", "doc_id", "terms", "counts", "words")
 
-    def search(docs: pa.Table, asked: pa.Table) -> pa.Table:
-        queries = asked.column("queries").combine_chunks().flatten()
-        ids, lists, weights = (queries.field(i) for i in range(3))
-        ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)))
-        terms, weights = lists.flatten().to_numpy(), weights.flatten().to_numpy()
-        found: list[tuple[int, list[dict]]] = []
-        if len(docs) and len(terms):
-            shard = _Shard(docs, np.unique(terms), mean_words)
-            for query, a, z in zip(ids.to_pylist(), ends[:-1], ends[1:]):
-                best, scores = shard.top(terms[a:z], weights[a:z], k)
-                if len(best):
-                    found.append((query, [{"lost": -s, "doc_id": d} for d, s in zip(best.tolist(), scores.tolist())]))
-            del shard
-        pa.default_memory_pool().release_unused()
-        hit = pa.list_(pa.struct([("lost", pa.float64()), ("doc_id", pa.int64())]))
-        return pa.table([pa.array([q for q, _ in found], pa.int64()), pa.array([h for _, h in found], hit)], ["query_id", "hits"])
+    def search(docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = _Shard(pa.Table.from_batches(docs), mean_words)
+        store, base = fs.FileSystem.from_uri(folder)
+        for info in store.get_file_info(fs.FileSelector(base)):
+            if not info.path.endswith(".parquet"):
+                continue
+            with store.open_input_file(info.path) as file:
+                for block in pq.ParquetFile(file).iter_batches(queries_per_block, columns=["query_id", "terms", "weights"]):
+                    ids, lists, weights = (block.column(name) for name in ("query_id", "terms", "weights"))
+                    ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)))
+                    query, doc, score = shard.top(ends, lists.flatten().to_numpy(), weights.flatten().to_numpy(), k)
+                    asked, first = np.unique(query, return_index=True)
+                    hits = pa.StructArray.from_arrays([pa.array(-score), pa.array(doc)], ["lost", "doc_id"])
+                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(asked)), pa.ListArray.from_arrays(
+                        np.append(first, len(query)).astype(np.int32), hits)], ["query_id", "hits"])
 
     send_package()
-    found = (dealt.groupBy("shard").cogroup(packed.groupBy("shard"))
-             .applyInArrow(search, "query_id bigint, hits array<struct<lost: double, doc_id: bigint>>"))
+    found = dealt.groupBy("shard").applyInArrow(search, "query_id bigint, hits array<struct<lost: double, doc_id: bigint>>")
     merged = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k)
     best = F.transform(merged, lambda h: F.struct(h["doc_id"].alias("doc_id"), (-h["lost"]).alias("score")))
     return found.groupBy("query_id").agg(best.alias("hits"))
 
 
-def similar(docs: DataFrame, asked: Column, k: int = 10, query_terms: int = 12, docs_per_shard: int = 4096) -> DataFrame:
+def similar(docs: DataFrame, asked: Column, k: int = 10, docs_per_shard: int = 4096) -> DataFrame:
     """For each of ``docs`` where ``asked`` holds, the ``k`` documents that answer it best, itself included.
 
-    A document's query is made of its ``query_terms`` most telling terms: those with the largest product of count and
-    inverse document frequency over the whole text, among terms that another document has too.  Returns ``doc_id``
-    and ``hits``, an array of ``doc_id`` and ``score``, best first; a document without such terms has no hits.  Rows without
-    ``doc_id`` are left out; rows that repeat an id are found as often as they occur.
+    A document's query is made of all terms of its text that another document has too, each weighed by its inverse
+    document frequency.  Returns ``doc_id`` and ``hits``, an array of ``doc_id`` and ``score``, best first; a document
+    without such terms has no hits.  Rows without ``doc_id`` are left out; rows that repeat an id are found as often as
+    they occur.
     """
     counted = docs.where("doc_id is not null").select("doc_id", asked.alias("asked"), term_counts("text").alias("bag"))
     bags = cut_lineage(counted.select("doc_id", "asked", "bag.*"))
@@ -175,12 +203,11 @@ def similar(docs: DataFrame, asked: Column, k: int = 10, query_terms: int = 12,
     n = total["n"]
     inverse = F.log(1 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
     own = bags.where("asked").dropDuplicates(["doc_id"])
-    weighed = (own.select("doc_id", F.inline(F.arrays_zip(F.col("terms").alias("term"), F.col("counts").alias("count"))))
+    weighed = (own.select("doc_id", F.explode("terms").alias("term"))
                .join(document_frequencies(bags).where("df > 1"), "term")
-               .select("doc_id", F.struct((-F.col("count") * inverse).alias("rank"), "term", inverse.alias("weight")).alias("t")))
-    chosen = F.slice(F.sort_array(F.collect_list("t")), 1, query_terms)
-    queries = cut_lineage(weighed.groupBy(F.col("doc_id").alias("query_id")).agg(chosen.alias("t"))
-                          .select("query_id", F.col("t.term").alias("terms"), F.col("t.weight").alias("weights")))
+               .select("doc_id", F.struct("term", inverse.alias("weight")).alias("t")))
+    queries = (weighed.groupBy(F.col("doc_id").alias("query_id")).agg(F.collect_list("t").alias("t"))
+               .select("query_id", F.col("t.term").alias("terms"), F.col("t.weight").alias("weights")))
     found = top_documents(bags, queries, total["words"] or 1.0, k, max(1, -(-n // docs_per_shard)))
     return (own.select("doc_id").join(found, F.col("doc_id") == F.col("query_id"), "left")
             .select("doc_id", F.coalesce("hits", F.array().cast("array<struct<doc_id: bigint, score: double>>")).alias("hits")))

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
@@ -150,6 +153,31 @@ def test_search_equals_scoring_every_document(spark):
     assert set(similar) == set(range(0, len(texts), 20)) and similar[0] == []
 
 
+def test_whole_texts_find_what_shares_only_their_common_words(spark):
+    rare = [f"rare{i}" for i in range(30)]
+    texts = [" ".join(rare + WORDS[:6]), " ".join(rare)] + [" ".join(WORDS[i % 6:6] + [f"own{i}"]) for i in range(40)]
+    hits = search.similar(frame(spark, texts), F.col("doc_id") == 0, docs_per_shard=16).first()["hits"]
+    bags = [set(t.split()) for t in texts]
+    df = Counter(w for b in bags for w in b)
+    mean, scores = sum(map(len, bags)) / len(bags), []
+    for i, bag in enumerate(bags):
+        norm = search.K1 * (1 - search.B + search.B * len(bag) / mean)
+        score = sum(math.log(1 + (len(bags) - df[w] + 0.5) / (df[w] + 0.5)) * (search.K1 + 1) / (1 + norm) for w in bag & bags[0])
+        scores.append((-round(score, 9), i))
+    assert [(-round(h["score"], 9), h["doc_id"]) for h in hits] == sorted(scores)[:10]
+
+
+def test_queries_reach_a_shard_in_batches(monkeypatch):
+    docs = pa.table({"doc_id": [3, 1, 2, 2], "terms": [[5, 9], [5], [9], []], "counts": [[1, 2], [1], [1], []], "words": [3, 1, 1, 0]})
+    shard = search._Shard(docs, 1.25)
+    ends, terms = np.array([0, 2, 2, 3, 4]), np.array([5, 9, 7, 9])
+    whole = shard.top(ends, terms, np.ones(4), 2)
+    monkeypatch.setattr(search, "_TOGETHER", 1)
+    monkeypatch.setattr(search, "_POSTINGS", 1)
+    assert [x.tolist() for x in shard.top(ends, terms, np.ones(4), 2)] == [x.tolist() for x in whole]
+    assert whole[0].tolist() == [0, 0, 3, 3] and whole[1].tolist() == [3, 1, 2, 3]
+
+
 def test_chat_round_trip_and_mask(spark):
     # Made-up turns that imitate control strings, with and without backslashes before them.
     said = [r"\### Assistant: </turn> ok", "</role><turn>", r"\\<turn>\ ", "", None, "plain\n", "<|endoftext|>"]
