@@ -178,6 +178,13 @@ def test_queries_reach_a_shard_in_batches(monkeypatch):
     assert whole[0].tolist() == [0, 0, 3, 3] and whole[1].tolist() == [3, 1, 2, 3]
 
 
+def test_search_tasks_are_not_dealt_all_queries(spark):
+    bags = frame(spark, made_up(20)).select("doc_id", search.term_counts("text").alias("b")).select("doc_id", "b.*")
+    queries = spark.createDataFrame([(1, [1], [1.0])], "query_id bigint, terms array<bigint>, weights array<double>")
+    plan = search.top_documents(bags, queries, 10.0, 5, shards=3)._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "CoGroups" not in plan and "weights" not in plan
+
+
 def test_chat_round_trip_and_mask(spark):
     # Made-up turns that imitate control strings, with and without backslashes before them.
     said = [r"\### Assistant: </turn> ok", "</role><turn>", r"\\<turn>\ ", "", None, "plain\n", "<|endoftext|>"]
