@@ -25,11 +25,23 @@ class Rule(NamedTuple):
     verdict: str  # allow or block
 
 
-# Terms that mark adult and gambling sites by themselves.
-STRICT_TERMS = ("bdsm", "bukkake", "camgirls", "casino", "hentai", "milf", "porn", "porno", "sexcam", "xxx")
-# Terms that are harmless alone and telling together.
-SOFT_TERMS = ("ads", "adult", "bet", "bets", "bonus", "cheap", "dating", "escort", "farm", "free", "hot", "jackpot", "live",
-              "nude", "pills", "poker", "sex", "sexy", "slots", "spam", "teen", "track", "viagra", "win", "x")
+# Terms that mark adult, gambling and pill-selling sites by themselves, in English, German, French and Spanish.
+STRICT_TERMS = (
+    "bdsm", "blowjob", "bukkake", "camgirl", "camgirls", "camsex", "creampie", "cumshot", "deepthroat", "erotik", "fetish", "gangbang",
+    "hardcore-sex", "hentai", "milf", "milfs", "porn", "porno", "pornos", "pornographie", "pornography", "pornografia", "sexcam", "sexcams",
+    "sexchat", "sexkontakte", "sexshop", "sexvideo", "sexvideos", "striptease", "xxx", "plan-cul", "putas", "follando", "ficken",
+    "baccarat", "blackjack", "bookmaker", "bookmakers", "casino", "free-bet", "free-bets", "free-spins", "gambling", "roulette",
+    "slot-machine", "slot-machines", "sportsbook", "sports-betting", "videopoker",
+    "gluecksspiel", "glücksspiel", "spielautomaten", "spielbank", "spielothek", "sportwetten", "wettanbieter",
+    "jeux-d-argent", "machines-a-sous", "paris-sportifs", "apuestas", "ruleta", "tragamonedas", "tragaperras",
+    "cialis", "kamagra", "levitra", "sildenafil", "tadalafil", "viagra", "no-prescription", "rezeptfrei-bestellen", "sans-ordonnance", "sin-receta",
+)
+# Terms of the same subjects that also have harmless uses, and are telling together.
+SOFT_TERMS = (
+    "adult", "erotic", "erotica", "escort", "escorts", "naked", "nude", "nudes", "sex", "sexe", "sexo", "sexy", "nackt", "nue", "nues", "desnuda", "desnudas",
+    "bet", "bets", "betting", "bingo", "bonus", "casinos", "jackpot", "lottery", "lotto", "loterie", "loteria", "poker", "slots", "wager", "wetten",
+    "pills", "pharmacy", "apotheke", "pharmacie", "farmacia", "potenzmittel", "prescription", "rezeptfrei", "steroids", "tramadol", "xanax",
+)
 
 
 def _vocabulary(strict: Sequence[str], soft: Sequence[str]) -> ahocorasick.Automaton | None:

@@ -232,6 +232,13 @@ def test_url_rules_and_words(spark):
     assert {r["url"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in urls.judge_urls(table, rules).collect()} == want
 
 
+def test_default_words_block_by_subject_only(spark):
+    blocked = ["http://gambling.org/", "http://roulette.org/", "http://sportwetten.org/", "http://paris-sportifs.org/", "http://apuestas.org/"]
+    clean = ["http://farm.example.org/en/1?page=2&ref=x", "http://track.example.org/free?ads=live", "http://example.org/win-a-hot-meal"]
+    table = spark.createDataFrame([(u,) for u in blocked + clean], "url string")
+    assert {r["url"] for r in urls.judge_urls(table).where("verdict = 'block'").collect()} == set(blocked)
+
+
 @pytest.mark.parametrize("scale", ["sf0.1", "odd"])
 def test_held_out_accuracy(spark, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
