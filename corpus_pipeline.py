@@ -7,6 +7,7 @@ the documents that the one before kept, and its result is stored in the shared f
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesflow.io import cut_lineage, read_table
 from salesflow.llm import language, near_duplicates, packing, toxicity
@@ -26,9 +27,13 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep of each near-duplicate class the document with the smallest id."""
-    classes = near_duplicates.near_duplicate_classes(docs, shingle=3, radius=2)
-    return docs.join(classes.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each near-duplicate class: the smallest id's, or any row where no id is known or rows repeat it."""
+    docs = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))  # ids can be null or repeated, rows cannot
+    classes = (near_duplicates.near_duplicate_classes(docs.select(F.col("_row").alias("doc_id"), "text"), shingle=3, radius=2)
+               .select(F.col("doc_id").alias("_row"), "component_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row"))
+    kept = docs.select("_row", "doc_id").join(classes, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return docs.join(kept, "_row", "left_semi").drop("_row")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from salesflow.llm import bpe, chat, digests, fingerprints, language, near_duplicates, packing, search, toxicity, urls, warc
 from salesflow.llm.jobs import tokenizer_file
 
@@ -90,6 +91,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [got[i]["component_id"] for i in range(len(texts))] == root
 
 
+def test_one_row_of_each_near_duplicate_class_stays(spark):
+    a, b, c, d = (" ".join(random.Random(i).choices(WORDS, k=60)) for i in range(4))
+    rows = [(None, a), (None, a), (None, b), (5, c), (5, c), (5, d), (3, d), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, a), (None, b), (5, c), (3, d)])
+
+
 @pytest.mark.parametrize("radius", [1, 2, 3])
 def test_links_connect_all_values_within_the_radius(spark, radius):
     rng = random.Random(radius)
