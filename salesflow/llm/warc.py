@@ -64,15 +64,17 @@ def _parsed(record: bytes) -> dict:
 
 
 def revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """Pages whose payload another page has: ``page_id`` and ``refers_to``, the largest id with that payload.
+    """Pages whose payload another page has: ``page_id``, ``payload_sha1`` and ``refers_to``, the largest id with that payload.
 
-    Payloads under ``least_bytes`` bytes are left out.  Null payloads count as empty.
+    A page that was captured with several payloads has a row for each that is a revisit.  Payloads under
+    ``least_bytes`` bytes are left out.  Null payloads count as empty.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     digests = (pages.where(F.col("page_id").isNotNull() & (F.octet_length(payload) >= least_bytes))
                .select("page_id", F.sha1(payload).alias("_digest"), F.octet_length(payload).alias("_bytes")))
     kept = digests.groupBy("_digest", "_bytes").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    return digests.join(kept, ["_digest", "_bytes"]).where("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    return (digests.join(kept, ["_digest", "_bytes"]).where("page_id <> refers_to")
+            .select("page_id", F.col("_digest").alias("payload_sha1"), "refers_to").distinct())
 
 
 def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int = 0, archive_bytes: int = 1 << 30) -> DataFrame:
@@ -108,8 +110,8 @@ def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int =
 
     send_package()
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    rows = (pages.select("page_id", "url", payload.alias("payload"))
-            .join(revisits(pages, least_bytes), "page_id", "left").select("page_id", "url", "payload", "refers_to"))
+    rows = (pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("payload_sha1"))
+            .join(revisits(pages, least_bytes), ["page_id", "payload_sha1"], "left").select("page_id", "url", "payload", "refers_to"))
     return cut_lineage(rows.mapInArrow(write, _INDEX))
 
 
@@ -148,8 +150,8 @@ def read_records(index: DataFrame, folder: str, range_bytes: int = 4 << 20, gap_
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Add ``payload_bytes`` to ``records`` in place of ``payload``; a revisit's is that of the response it refers to."""
+    """Add ``payload_bytes`` to ``records`` in place of ``payload``; a revisit's is that of the response with its payload."""
     sizes = cut_lineage(records.withColumn("payload_bytes", F.length("payload").cast("bigint")).drop("payload"))
-    responses = sizes.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to")).agg(F.max("payload_bytes").alias("_bytes"))
-    return (sizes.join(responses, "refers_to", "left")
+    responses = sizes.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"), "payload_digest").agg(F.max("payload_bytes").alias("_bytes"))
+    return (sizes.join(responses, ["refers_to", "payload_digest"], "left")
             .withColumn("payload_bytes", F.coalesce("payload_bytes", "_bytes")).drop("_bytes"))

@@ -226,6 +226,17 @@ def test_archives_give_back_every_payload(spark, tmp_path):
     assert [r["page_id"] for r in picked] == [5]
 
 
+def test_pages_captured_twice_keep_both_payloads(spark, tmp_path):
+    captures = [(1, "first"), (1, "second, longer"), (2, "first"), (3, "third"), (4, "fourth one"), (4, "third"), (5, "fourth one"), (6, "third")]
+    pages = spark.createDataFrame([(i, "http://a.b/", h) for i, h in captures], "page_id bigint, url string, html string")
+    folder = str(tmp_path / "warc")
+    records = warc.read_records(warc.write_archives(pages, folder, date="2025-01-01T00:00:00Z"), folder)
+    rows = warc.resolve_revisits(records).collect()
+    refers = {(1, "first"): 2, (3, "third"): 6, (4, "fourth one"): 5, (4, "third"): 6}
+    assert sorted((r["page_id"], r["payload_bytes"], r["refers_to"] or 0) for r in rows) == sorted(
+        (i, len(h), refers.get((i, h), 0)) for i, h in captures)
+
+
 def test_url_rules_and_words(spark):
     rules = [urls.Rule("com", "/", "allow"), urls.Rule("example.com", "/en/", "block"), urls.Rule("www.example.com", "/en/", "allow")]
     want = {
