@@ -23,6 +23,9 @@ from .arrays import Words, mix, slices
 from .executors import arrow_udf
 
 BITS = 256
+# Radius for copies with small edits.  Of texts of 200 to 400 words with one word replaced, 92 % lie within 15 bits and
+# 39 % within 7; of those of 100 to 200 words, 75 % and 19 %.  The block tables allow no larger radius.
+EDITED_COPY_BITS = 15
 _WORDS = BITS // 64
 _UNITS = BITS // 16
 _BIT_OF_BYTE = ((np.arange(256)[:, None] >> np.arange(8)) & 1) * 2.0 - 1

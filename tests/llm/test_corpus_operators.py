@@ -129,6 +129,15 @@ def test_block_tables_find_all_near_fingerprints(spark):
     assert found == want
 
 
+def test_copies_with_one_word_replaced_are_near(spark):
+    rng = random.Random(6)
+    texts = [[f"{rng.choice(WORDS)}{rng.randint(0, 999)}" for _ in range(300)] for _ in range(50)]
+    edited = [t[:i * 5] + ["other"] + t[i * 5 + 1:] for i, t in enumerate(texts)]
+    asked, copies = (frame(spark, map(" ".join, x)).select(fingerprints.simhash("text").alias("fingerprint")) for x in (texts, edited))
+    near = fingerprints.near_fingerprints(asked, copies, radius=fingerprints.EDITED_COPY_BITS)
+    assert near.count() >= 40
+
+
 def test_fingerprints_follow_shared_text(spark):
     rng = random.Random(4)
     base = [f"{rng.choice(WORDS)}{rng.randint(0, 99)}" for _ in range(400)]
