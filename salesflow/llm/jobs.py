@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..io import read_table, run_folder
-from . import bpe, language, near_duplicates, packing, search, toxicity, urls, warc
+from . import bpe, contamination, filter_audit, language, near_duplicates, packing, search, toxicity, urls, warc
 from .sampling import held_out
 
 
@@ -83,3 +83,29 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document whose id is divisible by 20, the ten best matches among all documents."""
     docs = read_table(spark, folder, "documents")
     return search.similar(docs, F.col("doc_id") % 20 == 0, k=10)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that each document gives away, as a count and a digest of their ids, and the words concerned."""
+    found = contamination.find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove for each language in every order they could run.
+
+    A: under 100 words; B: under 80 % distinct words; C: over 10 % capitals; D: signs of markup or code; E: a copy of an
+    earlier document.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, folder, "documents").withColumn("words", F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), ""))
+    filters = [
+        F.size("words") < 100,
+        100 * F.size(F.array_distinct("words")) < 80 * F.size("words"),
+        100 * F.regexp_count(text, F.lit("[A-Z]")) > 10 * F.char_length(text),
+        text.rlike(r"[#$%&*|]"),
+    ]
+    counts = filter_audit.failure_counts(docs, read_table(spark, folder, "labels"), filters, F.coalesce("lang", F.lit("")))
+    return filter_audit.audit_orders(counts, "ABCDE")
