@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..io import read_table, run_folder
-from . import bpe, contamination, filter_audit, language, near_duplicates, packing, search, toxicity, urls, warc
+from . import bpe, contamination, filter_audit, language, near_duplicates, packing, phrases, search, toxicity, urls, warc
 from .sampling import held_out
 
 
@@ -109,3 +109,8 @@ def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
     ]
     counts = filter_audit.failure_counts(docs, read_table(spark, folder, "labels"), filters, F.coalesce("lang", F.lit("")))
     return filter_audit.audit_orders(counts, "ABCDE")
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most telling phrases of 2 or 3 words in each language."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"))
