@@ -153,3 +153,17 @@ def prefix_last_non_null(df: DataFrame, part: str, order: str, cols: Sequence[st
     for c in cols:
         out = out.withColumn(f"{c}{suffix}", F.coalesce(F.col(f"_in_{c}"), F.col(f"_prev_{c}")))
     return out.drop(_BUCKET, *[f"_in_{c}" for c in cols], *[f"_prev_{c}" for c in cols])
+
+
+def prefix_max(df: DataFrame, part: str, order: str, col: str, buckets: int | None = None) -> DataFrame:
+    """Add ``<col>_before``: the largest ``col`` among earlier rows (by ``order``) of the same ``part``; nulls don't count.
+
+    Spread over ranges of ``order`` as in ``prefix_last_non_null``.
+    """
+    staged = with_range_bucket(df, F.col(order), buckets or default_buckets(df))
+    inside = Window.partitionBy(part, _BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(part).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (staged.groupBy(part, _BUCKET).agg(F.max(col).alias("_most"))
+               .select(part, _BUCKET, F.max("_most").over(earlier).alias("_carried")))
+    return (staged.withColumn("_inside", F.max(col).over(inside)).join(carried, [part, _BUCKET], "left")
+            .withColumn(f"{col}_before", F.greatest("_inside", "_carried")).drop(_BUCKET, "_inside", "_carried"))

@@ -22,26 +22,27 @@ SUMMARY_COLUMNS = ["period_type", "period_start", "period_end", "total_quantity"
                    "avg_order_value", "top_selling_product", "top_selling_category"]
 
 
-def order_lines(orders: DataFrame, details: DataFrame) -> DataFrame:
-    """Order lines of known orders with their order date and line revenue (no product lookup)."""
-    o = orders.select("order_id", "order_date")
+def order_lines(orders: DataFrame, details: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Order lines of known orders with their order date and line revenue (no product lookup), and the order's columns ``keep``."""
+    o = orders.select("order_id", "order_date", *keep)
     d = details.select("order_id", "product_id", "quantity", "unit_price")
     return d.join(o, "order_id").withColumn("line_revenue", line_revenue(F.col("quantity"), F.col("unit_price")))
 
 
-def sales_lines(orders: DataFrame, details: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+def sales_lines(orders: DataFrame, details: DataFrame, products: DataFrame, categories: DataFrame,
+                keep: Sequence[str] = ()) -> DataFrame:
     """Order lines joined to their order date, product and category.
 
     Lines of unknown orders are dropped; unknown products and categories give nulls.  Revenue is
-    quantity x the line's own price; discount and order status are ignored.
+    quantity x the line's own price; discount and order status are ignored.  ``keep`` names further columns of the orders.
     """
     p = products.select("product_id", "product_name", "category_id")
     c = categories.select("category_id", "category_name")
-    return (order_lines(orders, details)
+    return (order_lines(orders, details, keep)
             .join(p, "product_id", "left")
             .join(c, "category_id", "left")
             .select("order_id", "order_date", "product_id", "product_name", "category_id", "category_name",
-                    "quantity", "unit_price", "line_revenue"))
+                    "quantity", "unit_price", "line_revenue", *keep))
 
 
 def daily_facts(lines: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..io import read_table
 from ..operators import catalog as cat
+from ..operators import history
 
 
 def run_time() -> dt.datetime:
@@ -109,6 +110,15 @@ def apply_product_requests(spark: SparkSession, folder: str) -> DataFrame:
     return res["outcomes"]
 
 
+def product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each product's name, price and stock through the catalogue requests, with the time it was valid."""
+    t = partial(read_table, spark, folder)
+    products, requests = t("products"), cat.requests_once(t("product_requests"))
+    res = cat.apply_requests(requests, products, t("product_categories"), t("suppliers"), t("order_details"), t("inventory"), run_time(),
+                             cat.max_product_id(products))
+    return history.product_versions(products, requests, res["added"], res["updates"], res["outcomes"])
+
+
 def write_catalogue_run(res: dict[str, DataFrame], out: str, run_id: int) -> None:
     """Write run ``run_id``: the next products table, its archive rows, audit rows and outcomes under ``out``.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.periods import DAILY, GRAINS, MONTHLY, QUARTERLY, YEARLY
 from ..io import read_table
-from ..operators import analysis, sales, summaries as summ
+from ..operators import analysis, history, sales, summaries as summ
 
 # Fixed parameters of the stored-summary jobs, as the jobs are scheduled.
 BACKFILL_START = dt.date(2022, 2, 10)
@@ -23,6 +23,9 @@ BACKFILL_END = dt.date(2024, 11, 30)
 CHART_PERIOD_TYPE = "MONTHLY"
 CHART_START = dt.date(2021, 1, 1)
 CHART_END = dt.date(2026, 1, 1)
+# The stored summaries as of this time are refreshed at the start of each month after it.
+HISTORY_START = dt.datetime(2025, 1, 1)
+HISTORY_REFRESHES = [dt.datetime(2025 + month // 12, month % 12 + 1, 1) for month in range(1, 13)]
 ANALYSIS_START = dt.datetime(2021, 1, 1, 0, 0, 0)
 ANALYSIS_END = dt.datetime(2025, 12, 31, 23, 59, 59, 999999)
 
@@ -108,6 +111,14 @@ def refresh_summaries(spark: SparkSession, folder: str) -> DataFrame:
     return summ.refresh_rows(load_lines(spark, folder), touched)
 
 
+def summary_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every summary row that the monthly refreshes of a year replaced, with the time it was replaced."""
+    t = partial(read_table, spark, folder)
+    orders = t("sales_orders").withColumn("seen", history.first_seen(F.col("created_at"), HISTORY_START, HISTORY_REFRESHES))
+    lines = sales.sales_lines(orders, t("order_details"), t("products"), t("product_categories"), keep=["seen"])
+    return history.replaced_summaries(orders, lines, HISTORY_REFRESHES)
+
+
 def sales_chart_data(spark: SparkSession, folder: str) -> DataFrame:
     stored = rebuild_all_summaries(spark, folder)
     return summ.sales_chart_data(stored, CHART_PERIOD_TYPE, CHART_START, CHART_END, None)
