@@ -7,8 +7,9 @@ first failed rule.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -185,41 +186,63 @@ def conform(routed: DataFrame) -> DataFrame:
 
 # -- unique keys -------------------------------------------------------------------------------------
 
-def first_wins(candidates: DataFrame, stored: DataFrame, order: Sequence[str],
-               id_col: str = "employee_id", email_col: str = "email") -> DataFrame:
+# Up to this many clashing records are settled one by one in a single task (about 100 MB).
+WALK_ROWS = 1_000_000
+
+
+def _walk(ordered: DataFrame, id_col: str, email_col: str) -> DataFrame:
+    """The rows of ``ordered`` that a one-by-one load accepts, in one task."""
+
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, emails = set(), set()
+        for batch in batches:
+            free = []
+            for key, email in zip(batch[id_col].to_pylist(), batch[email_col].to_pylist()):
+                free.append(key not in ids and (email is None or email not in emails))
+                if free[-1]:
+                    ids.add(key)
+                    emails.add(email)
+            yield batch.filter(pa.array(free, pa.bool_()))
+
+    return ordered.mapInArrow(accept, ordered.schema)
+
+
+def _round(left: DataFrame, id_col: str, email_col: str) -> tuple[DataFrame, DataFrame]:
+    """The records that come first on both keys among ``left``, and those that clash with none of them."""
+    by_id = left.groupBy(id_col).agg(F.min("_pos").alias("_mid"))
+    by_email = left.where(F.col(email_col).isNotNull()).groupBy(email_col).agg(F.min("_pos").alias("_mem"))
+    first = (F.col("_pos") == F.col("_mid")) & (F.col(email_col).isNull() | (F.col("_pos") == F.col("_mem")))
+    won = cut_lineage(left.join(by_id, id_col).join(by_email, email_col, "left").where(first).select("_pos", id_col, email_col))
+    rest = (left.join(won.select(id_col), id_col, "left_anti")
+            .join(won.where(F.col(email_col).isNotNull()).select(email_col), email_col, "left_anti"))
+    return won, cut_lineage(rest)
+
+
+def first_wins(candidates: DataFrame, stored: DataFrame, order: Sequence[str], id_col: str = "employee_id",
+               email_col: str = "email", walk_rows: int = WALK_ROWS) -> DataFrame:
     """Accept candidates as a one-by-one load in ``order`` would, on two unique keys.
 
     A candidate is accepted when neither its id nor its (non-null) email equals a key of a stored row
-    or of an earlier accepted candidate; a rejected candidate reserves nothing.  Computed in rounds:
-    drop clashes with stored rows; accept every candidate that comes first among the remaining ones on
-    both keys; drop the remaining ones that clash with those; repeat.  Each round accepts at least the
-    earliest remaining candidate.  Per-key minima are aggregates (no per-key window), so a key shared
-    by many rows does not land in one task.  Returns the candidates with ``accepted``.
+    or of an earlier accepted candidate; a rejected candidate reserves nothing.  Candidates whose keys nobody shares are
+    accepted at once.  The others are settled in rounds that accept whatever comes first on both keys, until at most ``walk_rows`` are
+    left; those are walked through in order, so a long chain of clashes costs no more steps than a short one.
+    Returns the candidates with ``accepted``.
     """
-    pos = F.struct(*[F.col(c) for c in order])
-    cands = candidates.withColumn("_pos", pos)
-    taken_ids = stored.select(F.col(id_col).alias(id_col)).where(F.col(id_col).isNotNull())
-    taken_emails = stored.select(F.col(email_col).alias(email_col)).where(F.col(email_col).isNotNull())
-    rem = (cands.select("_pos", id_col, email_col)
-           .join(taken_ids, id_col, "left_anti").join(taken_emails, email_col, "left_anti"))
-    rem = cut_lineage(rem)
-    winners: list[DataFrame] = []
-    while not rem.isEmpty():
-        by_id = rem.groupBy(id_col).agg(F.min("_pos").alias("_mid"))
-        by_email = rem.where(F.col(email_col).isNotNull()).groupBy(email_col).agg(F.min("_pos").alias("_mem"))
-        win = (rem.join(by_id, id_col).join(by_email, email_col, "left")
-               .where((F.col("_pos") == F.col("_mid")) & (F.col(email_col).isNull() | (F.col("_pos") == F.col("_mem"))))
-               .select("_pos", id_col, email_col))
-        win = cut_lineage(win)
-        winners.append(win)
-        rem = (rem.join(win.select(id_col), id_col, "left_anti")
-               .join(win.where(F.col(email_col).isNotNull()).select(email_col), email_col, "left_anti"))
-        rem = cut_lineage(rem)
-    if not winners:
-        return cands.withColumn("accepted", F.lit(False)).drop("_pos")
-    accepted = winners[0]
-    for w in winners[1:]:
-        accepted = accepted.unionByName(w)
-    flags = accepted.select("_pos", F.lit(True).alias("accepted"))
+    cands = candidates.withColumn("_pos", F.struct(*[F.col(c) for c in order]))
+    taken_ids = stored.select(id_col).where(F.col(id_col).isNotNull())
+    taken_emails = stored.select(email_col).where(F.col(email_col).isNotNull())
+    new = (cands.select("_pos", id_col, email_col)
+           .join(taken_ids, id_col, "left_anti").join(taken_emails, email_col, "left_anti").select("_pos", id_col, email_col))
+    ids = new.groupBy(id_col).agg((F.count(F.lit(1)) > 1).alias("_same_id"))
+    emails = new.where(F.col(email_col).isNotNull()).groupBy(email_col).agg((F.count(F.lit(1)) > 1).alias("_same_email"))
+    new = cut_lineage(new.join(ids, id_col, "left").join(emails, email_col, "left")
+                      .select("_pos", id_col, email_col, (F.coalesce("_same_id", F.lit(True)) | F.coalesce("_same_email", F.lit(False))).alias("_clash")))
+    accepted = new.where("not _clash").select("_pos")
+    left = new.where("_clash").drop("_clash")
+    while left.count() > walk_rows:
+        won, left = _round(left, id_col, email_col)
+        accepted = accepted.unionByName(won.select("_pos"))
+    walked = _walk(left.repartition(1).sortWithinPartitions("_pos"), id_col, email_col)
+    flags = accepted.unionByName(walked.select("_pos")).withColumn("accepted", F.lit(True))
     return (cands.join(flags, "_pos", "left")
             .withColumn("accepted", F.coalesce("accepted", F.lit(False))).drop("_pos"))

@@ -87,22 +87,8 @@ def archive_deleted(spark: SparkSession, folder: str) -> DataFrame:
     return cat.archive_deleted(deleted, run_time(), run_user(spark))
 
 
-def apply_product_requests_run(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """All outputs of one catalogue run: outcomes, next products table, archive and audit rows."""
-    from ..operators import audit
-
-    t = partial(read_table, spark, folder)
-    products = t("products")
-    now, user = run_time(), run_user(spark)
-    res = cat.apply_requests(t("product_requests"), products, t("product_categories"), t("suppliers"),
-                             t("order_details"), t("inventory"), now, cat.max_product_id(products))
-    res["archive"] = cat.archive_deleted(res["deleted"], now, user)
-    res["log"] = audit.catalogue_log(res["outcomes"], now, user)
-    return res
-
-
 def apply_product_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Outcome per request of one catalogue run (see apply_product_requests_run for all outputs)."""
+    """Outcome per request of one catalogue run (``runs.run_catalogue`` also writes its results)."""
     t = partial(read_table, spark, folder)
     products = t("products")
     res = cat.apply_requests(t("product_requests"), products, t("product_categories"), t("suppliers"),
@@ -119,20 +105,6 @@ def product_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.product_versions(products, requests, res["added"], res["updates"], res["outcomes"])
 
 
-def write_catalogue_run(res: dict[str, DataFrame], out: str, run_id: int) -> None:
-    """Write run ``run_id``: the next products table, its archive rows, audit rows and outcomes under ``out``.
-
-    Every output is a ``batch=<run_id>`` slice written with overwrite, the outcomes last, so a run that
-    stopped part-way is run again with the same id and leaves no duplicate archive or audit rows.
-    """
-    from ..streaming.state import write_batch
-
-    write_batch(res["products"], f"{out}/products", run_id)
-    write_batch(res["archive"], f"{out}/deleted_records_archive", run_id)
-    write_batch(res["log"], f"{out}/operation_logs", run_id)
-    write_batch(res["outcomes"], f"{out}/request_outcomes", run_id)
-
-
 PRODUCT_CODES_SQL = """
 WITH r AS (SELECT DISTINCT seq, category_id, supplier_id FROM product_requests WHERE action = 'ADD'),
 n AS (SELECT *, row_number() OVER (ORDER BY seq) AS number FROM r)
@@ -245,3 +217,20 @@ other AS (SELECT seq, action, product_id, 'invalid' AS status, CAST(NULL AS VARC
           FROM r WHERE action IS NULL OR action NOT IN ('ADD', 'UPDATE', 'DELETE'))
 SELECT * FROM adds UNION ALL SELECT * FROM del_out UNION ALL SELECT * FROM upd_out UNION ALL SELECT * FROM other
 """
+
+PRODUCT_HISTORY_SQL = f"""
+WITH outcomes AS ({APPLY_PRODUCT_REQUESTS_SQL}),
+r AS (SELECT DISTINCT seq, product_name, unit_price, units_in_stock, requested_at FROM product_requests),
+e AS (SELECT product_id, NULL AS seq, NULL AS requested_at, product_name, unit_price, units_in_stock, 'ADD' AS action FROM products
+      UNION ALL
+      SELECT o.product_id, o.seq, r.requested_at, CASE WHEN o.action = 'ADD' THEN r.product_name ELSE nullif(r.product_name, '') END, r.unit_price,
+             CASE WHEN o.action = 'ADD' THEN coalesce(r.units_in_stock, 0) ELSE r.units_in_stock END, o.action
+      FROM outcomes o JOIN r USING (seq) WHERE o.status = 'ok'),
+v AS (SELECT product_id, action, seq AS source_seq, requested_at AS valid_from, row_number() OVER w AS version_no,
+             last_value(CASE WHEN action <> 'DELETE' THEN product_name END IGNORE NULLS) OVER w AS product_name,
+             last_value(CASE WHEN action <> 'DELETE' THEN unit_price END IGNORE NULLS) OVER w AS unit_price,
+             last_value(CASE WHEN action <> 'DELETE' THEN units_in_stock END IGNORE NULLS) OVER w AS units_in_stock,
+             lead(requested_at) OVER w AS valid_to
+      FROM e WINDOW w AS (PARTITION BY product_id ORDER BY seq NULLS FIRST))
+SELECT * EXCLUDE (action) FROM v WHERE action <> 'DELETE'
+"""

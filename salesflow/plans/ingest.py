@@ -279,12 +279,9 @@ def inbox_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_api(spark: SparkSession, folder: str) -> DataFrame:
-    """API responses of the run; ids continue after those given to inbox records in the same run."""
+    """What became of each API response (``runs.run_api_load`` also adds the accepted records to their tables)."""
     t = partial(read_table, spark, folder)
-    inbox = _run(spark, folder, ("product", "customer"))
-    first_p = _max_id(t("products"), "product_id") + inbox["products"].count() + 1
-    first_c = _max_id(t("customers"), "customer_id") + inbox["customers"].count() + 1
-    res = api_run(t("inbox_files"), t("product_categories"), t("suppliers"), first_p, first_c)
+    res = api_run(t("inbox_files"), t("product_categories"), t("suppliers"), 1, 1)
     return res["responses"].select(*ENTRY_KEY, "declared_type", "http_status", "status", "n_records", "n_loaded",
                                    "n_rejected")
 

@@ -399,3 +399,27 @@ LEFT JOIN suppliers s ON p.supplier_id = s.supplier_id
 WHERE o.order_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+SUMMARY_HISTORY_SQL = """
+WITH t AS (SELECT i, CAST(DATE '2025-01-01' + to_months(CAST(i AS INTEGER)) AS TIMESTAMP) AS at FROM range(0, 13) r(i)),
+o AS (SELECT order_id, order_date, (SELECT count(*) FROM t WHERE created_at >= t.at) AS seen FROM sales_orders WHERE order_date IS NOT NULL),
+g AS (SELECT * FROM (VALUES ('DAILY', 'day', INTERVAL 1 DAY), ('MONTHLY', 'month', INTERVAL 1 MONTH), ('QUARTERLY', 'quarter', INTERVAL 3 MONTH),
+                            ('YEARLY', 'year', INTERVAL 1 YEAR)) v(period_type, part, span)),
+x AS (SELECT DISTINCT period_type, CAST(date_trunc(part, order_date) AS DATE) AS period_start, seen AS refresh FROM o CROSS JOIN g
+      WHERE seen BETWEEN 1 AND 12),
+l AS (SELECT g.period_type, CAST(date_trunc(part, o.order_date) AS DATE) AS period_start, span, o.seen, p.product_name, c.category_name, d.quantity,
+             d.quantity * d.unit_price AS revenue
+      FROM order_details d JOIN o USING (order_id) LEFT JOIN products p USING (product_id)
+      LEFT JOIN product_categories c ON c.category_id = p.category_id CROSS JOIN g),
+s AS (SELECT l.*, x.refresh FROM l JOIN x USING (period_type, period_start) WHERE l.seen < x.refresh),
+a AS (SELECT period_type, period_start, refresh, span, count(*) AS n, sum(quantity) AS q, sum(revenue) AS r FROM s GROUP BY ALL),
+pn AS (SELECT period_type, period_start, refresh, product_name AS name, sum(quantity) AS q FROM s WHERE product_name IS NOT NULL GROUP BY ALL),
+cn AS (SELECT period_type, period_start, refresh, category_name AS name, sum(quantity) AS q FROM s WHERE category_name IS NOT NULL GROUP BY ALL),
+pt AS (SELECT period_type, period_start, refresh, arg_min(name, (-q, name)) AS top_selling_product FROM pn GROUP BY ALL),
+ct AS (SELECT period_type, period_start, refresh, arg_min(name, (-q, name)) AS top_selling_category FROM cn GROUP BY ALL)
+SELECT a.period_type, a.period_start, t.at AS replaced_at, CAST(a.period_start + span AS DATE) AS period_end, CAST(q AS BIGINT) AS total_quantity,
+       CAST(r AS DECIMAL(18,2)) AS total_revenue,
+       CAST(CAST((2 * CAST(r * 100 AS HUGEINT) + n) // (2 * n) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(10,2)) AS avg_order_value,
+       top_selling_product, top_selling_category
+FROM a JOIN ct USING (period_type, period_start, refresh) LEFT JOIN pt USING (period_type, period_start, refresh) JOIN t ON t.i = a.refresh
+"""

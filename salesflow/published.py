@@ -14,13 +14,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_COMMITS = "version int, table_name string, place int, slice string"
+_SLICES = "table_name string, place int, slice string"
 
 
 def _latest(spark: SparkSession, root: str) -> tuple[int, dict[str, list[str]]]:
     """The number of the last commit (0 before the first) and the slices of each table in it."""
     try:
-        commits = spark.read.schema(_COMMITS).json(f"{root}/commits")
+        commits = spark.read.schema(_SLICES + ", version int").json(f"{root}/commits")
         rows = commits.join(commits.agg(F.max("version").alias("version")), "version", "left_semi").collect()  # a row for each slice
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
@@ -47,8 +47,8 @@ def publish(spark: SparkSession, root: str, replaced: Mapping[str, DataFrame] |
             part = uuid.uuid4().hex
             df.write.parquet(f"{root}/{name}/{part}")
             slices[name] = [*(slices.get(name, []) if keeps else []), part]
-    rows = [(version + 1, name, i, part) for name, parts in slices.items() for i, part in enumerate(parts)]
-    spark.createDataFrame(rows, _COMMITS).coalesce(1).write.json(f"{root}/commits/{version + 1}")
+    rows = [(name, i, part) for name, parts in slices.items() for i, part in enumerate(parts)]
+    spark.createDataFrame(rows, _SLICES).coalesce(1).write.json(f"{root}/commits/version={version + 1}")
     return version + 1
 
 

@@ -36,3 +36,13 @@ def test_documented_case(spark):
     st = spark.createDataFrame([], "employee_id long, email string")
     got = {r.n: r.accepted for r in first_wins(cands, st, ["n"]).collect()}
     assert got == {1: True, 2: False, 3: True}
+
+
+def test_rounds_and_walk_agree_on_a_long_chain(spark):
+    # Each record shares its id with the one before and its email with the one after.
+    rows = [(n, n // 2, f"e{(n + 1) // 2}") for n in range(1000)]
+    cands = spark.createDataFrame(rows, "n long, employee_id long, email string")
+    st = spark.createDataFrame([], "employee_id long, email string")
+    assert {r.n: r.accepted for r in first_wins(cands, st, ["n"]).collect()} == _walk(rows, [])
+    few = cands.where("n < 12")
+    assert {r.n: r.accepted for r in first_wins(few, st, ["n"], walk_rows=3).collect()} == _walk(rows[:12], [])
