@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from salesflow.plans import catalog, inventory, quality, sales, streams
+from salesflow.plans import catalog, inventory, quality, reports, sales, streams
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -29,6 +29,12 @@ CASES = [
     (sales.customer_monthly_orders, sales.CUSTOMER_MONTHLY_ORDERS_SQL),
     (sales.customer_retention, sales.CUSTOMER_RETENTION_SQL),
     (sales.supplier_monthly_revenue, sales.SUPPLIER_MONTHLY_REVENUE_SQL),
+    (sales.summary_history, sales.SUMMARY_HISTORY_SQL),
+    (reports.companion_products, reports.COMPANION_PRODUCTS_SQL),
+    (reports.list_price_variance, reports.LIST_PRICE_VARIANCE_SQL),
+    (reports.segment_summaries, reports.SEGMENT_SUMMARIES_SQL),
+    (reports.team_sales, reports.TEAM_SALES_SQL),
+    (catalog.product_history, catalog.PRODUCT_HISTORY_SQL),
     (catalog.product_codes, catalog.PRODUCT_CODES_SQL),
     (catalog.assign_ids, catalog.ASSIGN_IDS_SQL),
     (catalog.add_products, catalog.ADD_PRODUCTS_SQL),
