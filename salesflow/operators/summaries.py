@@ -119,15 +119,16 @@ def refresh_summaries(stored: DataFrame, lines: DataFrame, touched: DataFrame) -
 def sales_chart_data(stored: DataFrame, period_type: str, start, end, category_id=None) -> DataFrame:
     """Stored rows of one period type lying wholly inside [start, end), ordered by period start.
 
-    Rows carry a category only when the stored table has a ``category_id`` column; otherwise a
-    category filter matches nothing.
+    With ``category_id``, the rows of that category; without, the totals of each period.  A stored table that has no
+    ``category_id`` column holds totals only, so a category matches nothing there.
     """
     rows = stored.where((F.col("period_type") == period_type)
                         & (F.col("period_start") >= F.lit(_as_date(start)))
                         & (F.col("period_end") <= F.lit(_as_date(end))))
-    if category_id is not None:
-        cond = (F.col("category_id") == F.lit(category_id)) if "category_id" in stored.columns else F.lit(False)
-        rows = rows.where(cond)
+    if "category_id" in stored.columns:
+        rows = rows.where(F.col("category_id").eqNullSafe(F.lit(category_id)) & F.col("product_id").isNull())
+    elif category_id is not None:
+        rows = rows.where("false")
     return (rows.select("period_start", "period_end", "total_quantity", "total_revenue", "avg_order_value",
                         "top_selling_product", "top_selling_category")
             .orderBy("period_start"))

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..io import read_table
+from ..io import cut_lineage, read_table
 from ..operators import catalog as cat
 from ..operators import history
 
@@ -102,7 +102,8 @@ def product_history(spark: SparkSession, folder: str) -> DataFrame:
     products, requests = t("products"), cat.requests_once(t("product_requests"))
     res = cat.apply_requests(requests, products, t("product_categories"), t("suppliers"), t("order_details"), t("inventory"), run_time(),
                              cat.max_product_id(products))
-    return history.product_versions(products, requests, res["added"], res["updates"], res["outcomes"])
+    # Each is read several times; staged, the plans on the driver stay small.
+    return history.product_versions(products, requests, *[cut_lineage(res[name]) for name in ("added", "updates", "outcomes")])
 
 
 PRODUCT_CODES_SQL = """

@@ -4,8 +4,9 @@
 
 * ``is_valid_pesel(pesel STRING) -> BOOLEAN``  the national id check of ``functions.checks``;
 * ``product_code(category_name STRING, company_name STRING, number BIGINT) -> STRING``;
-* ``sales_chart_data(period_type STRING, start DATE, end DATE) -> TABLE`` over a view named
-  ``sales_summaries`` holding a stored summary table (registered when that view exists).
+* ``sales_chart_data(period_type STRING, start DATE, end DATE, category_id BIGINT DEFAULT NULL) -> TABLE`` over a view
+  named ``sales_summaries`` holding a stored summary table (registered when that view exists): the series of one
+  category, or of the totals.
 """
 
 from __future__ import annotations
@@ -32,10 +33,14 @@ def register(spark: SparkSession) -> None:
               "THEN concat(upper(substr(category_name, 1, 3)), upper(substr(company_name, 1, 3)), "
               "lpad(CAST(number AS STRING), 4, '0')) END")
     if spark.catalog.tableExists("sales_summaries"):
-        spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION sales_chart_data(p_type STRING, p_start DATE, p_end DATE) "
+        # A table without segment columns holds totals only.
+        segmented = "category_id" in spark.table("sales_summaries").columns
+        category = "category_id <=> p_category AND product_id IS NULL" if segmented else "p_category IS NULL"
+        spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION sales_chart_data(p_type STRING, p_start DATE, p_end DATE, "
+                  "p_category BIGINT DEFAULT NULL) "
                   "RETURNS TABLE (period_start DATE, period_end DATE, total_quantity BIGINT, "
                   "total_revenue DECIMAL(18,2), avg_order_value DECIMAL(10,2), top_selling_product STRING, "
                   "top_selling_category STRING) "
                   "RETURN SELECT period_start, period_end, total_quantity, total_revenue, avg_order_value, "
                   "top_selling_product, top_selling_category FROM sales_summaries "
-                  "WHERE period_type = p_type AND period_start >= p_start AND period_end <= p_end")
+                  f"WHERE period_type = p_type AND period_start >= p_start AND period_end <= p_end AND {category}")

@@ -113,3 +113,26 @@ def test_seed_rows_are_inserted_once(spark, folder, out):
     after = read_published(spark, out, "suppliers")
     assert after.count() == read_table(spark, folder, "suppliers").count() + 1
     assert after.where("company_name = 'x'").isEmpty()
+
+
+def test_directory_is_loaded_by_file_name_once(spark, folder, out):
+    inbox = tempfile.mkdtemp(prefix="salesflow-inbox-")
+    header = "employee_id,first_name,last_name,hire_date,job_title,salary,email\n"
+    # Made-up records; the two files claim the same id and email.
+    files = {"b.csv": header + "900001,Late,One,2025-01-01,Clerk,10,a@example.com\n",
+             "a.CSV": header + "900001,First,One,2025-01-01,Clerk,10,b@example.com\n900002,Two,Two,2025-01-01,Clerk,x,\n",
+             "c.json": '[{"product_name": "Lamp", "unit_price": 3}, {"company_name": "Acme"}]', "broken.json": "[{", "notes.txt": "left alone"}
+    for i, (name, text) in enumerate(files.items()):
+        path = os.path.join(inbox, name)
+        with open(path, "w") as file:
+            file.write(text)
+        os.utime(path, (i, i))
+    for _ in range(2):
+        ledger = runs.run_directory_load(spark, inbox, folder, out)
+        got = {r["path"]: (r["status"], r["n_records"], r["n_loaded"]) for r in ledger.collect()}
+        assert got == {"a.CSV": ("archive", 2, 1), "b.csv": ("archive", 1, 0), "c.json": ("archive", 2, 2), "broken.json": ("error", 0, 0)}
+        assert ledger.count() == 4
+        new = read_published(spark, out, "employees").where("employee_id > 900000").collect()
+        assert [r["first_name"] for r in new] == ["First"] and new[0]["created_at"] is not None
+        assert {r["reason"] for r in read_published(spark, out, "rejected_records").collect()} == {"duplicate_key", "salary"}
+        assert read_published(spark, out, "products").count() == read_table(spark, folder, "products").count() + 1
