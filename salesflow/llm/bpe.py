@@ -187,3 +187,19 @@ def decode(path: str):
             yield pa.array([bpe.decode(x.as_buffer()) if x.is_valid else "" for x in batch], pa.string())
 
     return text
+
+
+def round_trip(path: str):
+    """An Arrow UDF: a text's token ids as ``encode`` gives them, and the text decoded from them, as ``ids`` and ``text``.
+
+    Both take place in one Python worker, which holds the vocabulary and the known pieces once.
+    """
+
+    @arrow_udf("struct<ids: binary, text: string>")
+    def both(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = tokenizer(path)
+        for batch in texts:
+            ids = [x for run in runs(batch.fill_null("").to_pylist()) for x in bpe.encode(run)]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())], ["ids", "text"])
+
+    return both

@@ -22,12 +22,10 @@ def tokenizer_file(name: str) -> str:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them, to compare with a reference."""
-    path = tokenizer_file("byte_bpe_50k.json")
-    ids = read_table(spark, folder, "documents").select("doc_id", bpe.encode(path)("text").alias("ids"))
-    texts = ids.withColumn("decoded", bpe.decode(path)("ids"))
-    return texts.select("doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
-                        F.sha2("ids", 256).alias("ids_sha256"),
-                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    both = bpe.round_trip(tokenizer_file("byte_bpe_50k.json"))("text")
+    return (read_table(spark, folder, "documents").select("doc_id", both.alias("both"))
+            .select("doc_id", (F.length("both.ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("both.ids", 256).alias("ids_sha256"),
+                    F.sha2(F.col("both.text").cast("binary"), 256).alias("decoded_sha256")))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

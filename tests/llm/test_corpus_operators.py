@@ -42,6 +42,8 @@ def test_bpe_equals_the_library_and_decodes_back(spark):
     texts += ["".join(rng.choice("ab c'stéL1²\n\t\x1f　.-_🙂") for _ in range(40)) for _ in range(300)]
     ids = frame(spark, texts).select("doc_id", bpe.encode(path)("text").alias("ids"))
     rows = {r["doc_id"]: r for r in ids.withColumn("back", bpe.decode(path)("ids")).collect()}
+    both = {r["doc_id"]: r["both"] for r in frame(spark, texts).select("doc_id", bpe.round_trip(path)("text").alias("both")).collect()}
+    assert both == {i: (r["ids"], r["back"]) for i, r in rows.items()}
     library = Tokenizer.from_file(path)
     for i, text in enumerate(texts):
         assert np.frombuffer(rows[i]["ids"], "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
