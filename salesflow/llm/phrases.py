@@ -33,8 +33,8 @@ BREAKS = ".,;:!?\n\x0b\x0c\r"  # end a piece of text; phrases lie within pieces
 _WORD_GAP = r"[ \t.,;:!?\x0A-\x0D]+"
 _BITMAP_BITS = 1 << 26
 _BURST = 1 << 14
-_HELD_ENTRIES = 1_000_000
-_HELD_WORDS = 500_000
+_HELD_ENTRIES = 600_000
+_HELD_WORDS = 300_000
 _RUN_BYTES = 1 << 20
 _WORDS_A_PART = 500_000
 
