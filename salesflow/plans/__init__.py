@@ -8,7 +8,8 @@ JOBS = {
               "revenue_rank", "adjacent_revenue", "category_monthly_revenue", "customer_monthly_orders",
               "supplier_monthly_revenue", "approx_top_products_monthly", "approx_line_revenue_quantiles",
               "approx_distinct_buyers_monthly", "customer_retention", "summary_history"),
-    "reports": ("companion_products", "list_price_variance", "segment_summaries", "team_sales", "demand_forecast"),
+    "reports": ("companion_products", "list_price_variance", "segment_summaries", "team_sales", "demand_forecast",
+                "order_backlog", "backorders"),
     "catalog": ("product_codes", "assign_ids", "add_products", "update_products", "delete_products",
                 "archive_deleted", "apply_product_requests", "product_history"),
     "inventory": ("apply_inventory", "stock_movements", "low_stock_alerts", "reorder_report", "warehouse_stock",

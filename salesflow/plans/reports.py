@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..io import read_table
-from ..operators import baskets, catalog, forecast, prices, segments, teams
+from ..operators import backlog, baskets, catalog, forecast, prices, segments, teams
+from .inventory import APPLY_INVENTORY_SQL, apply_inventory
 from .sales import load_lines, load_order_lines
 
 # The first month of the sales history that forecasts read, and the months they are made for.
@@ -54,6 +55,17 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
             .select("category_id", "period_start", F.col("units").alias("actual_quantity"), F.col("forecast").alias("forecast_quantity")))
 
 
+def order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders were waiting at the end of every day, how many were overdue, and what they were worth."""
+    return backlog.order_backlog(read_table(spark, folder, "sales_orders"), load_order_lines(spark, folder))
+
+
+def backorders(spark: SparkSession, folder: str) -> DataFrame:
+    """Open orders that the stock left by the change feed can't fill."""
+    t = partial(read_table, spark, folder)
+    return backlog.backorders(t("sales_orders"), t("order_details"), apply_inventory(spark, folder), t("products"))
+
+
 COMPANION_PRODUCTS_SQL = """
 WITH b AS (SELECT DISTINCT order_id, product_id FROM order_details WHERE product_id IN (SELECT product_id FROM products)),
 p AS (SELECT a.product_id, c.product_id AS companion_id, count(*) AS n_orders
@@ -105,3 +117,30 @@ SELECT head AS employee_id, count(*) AS team_size, CAST(sum(n) FILTER (WHERE hea
        CAST(sum(revenue) AS DECIMAL(18,2)) AS team_revenue
 FROM s GROUP BY 1
 """
+
+ORDER_BACKLOG_SQL = """
+WITH o AS (SELECT order_id, CAST(order_date AS DATE) AS placed, CAST(required_date AS DATE) AS due,
+                  CASE WHEN shipped_date IS NOT NULL THEN greatest(CAST(shipped_date AS DATE), CAST(order_date AS DATE)) END AS gone
+           FROM sales_orders WHERE order_date IS NOT NULL AND upper(trim(coalesce(status, ''))) <> 'CANCELLED'
+             AND (shipped_date IS NOT NULL OR upper(trim(coalesce(status, ''))) NOT IN ('SHIPPED', 'DELIVERED'))),
+r AS (SELECT order_id, sum(quantity * unit_price) AS revenue FROM order_details GROUP BY 1),
+d AS (SELECT CAST(unnest(generate_series(min(placed), max(placed), INTERVAL 1 DAY)) AS DATE) AS day FROM o)
+SELECT day, count(*) FILTER (WHERE placed = day) AS n_placed, count(*) FILTER (WHERE gone = day) AS n_shipped,
+       count(*) FILTER (WHERE placed <= day AND (gone IS NULL OR gone > day)) AS n_open,
+       count(*) FILTER (WHERE placed <= day AND (gone IS NULL OR gone > day) AND due <= day) AS n_overdue,
+       CAST(coalesce(sum(revenue) FILTER (WHERE placed <= day AND (gone IS NULL OR gone > day)), 0) AS DECIMAL(18,2)) AS open_revenue
+FROM d LEFT JOIN (o LEFT JOIN r USING (order_id)) ON placed <= day AND (gone IS NULL OR gone >= day) GROUP BY 1
+"""
+
+BACKORDERS_SQL = f"""
+WITH stock AS ({APPLY_INVENTORY_SQL}),
+w AS (SELECT product_id, -sum(coalesce(quantity, 0)) AS owed FROM stock WHERE product_id IN (SELECT product_id FROM products)
+      GROUP BY 1 HAVING sum(coalesce(quantity, 0)) < 0),
+o AS (SELECT order_id, order_date FROM sales_orders WHERE shipped_date IS NULL
+        AND upper(trim(coalesce(status, ''))) NOT IN ('SHIPPED', 'DELIVERED', 'CANCELLED')),
+q AS (SELECT order_id, product_id, order_date, sum(quantity) AS quantity, any_value(owed) AS owed
+      FROM order_details JOIN w USING (product_id) JOIN o USING (order_id) WHERE quantity > 0 GROUP BY ALL),
+c AS (SELECT *, sum(quantity) OVER (PARTITION BY product_id ORDER BY order_date DESC NULLS LAST, order_id DESC) AS total FROM q)
+SELECT order_id, product_id, order_date, CAST(quantity AS BIGINT) AS quantity, CAST(least(quantity, owed - (total - quantity)) AS BIGINT) AS missing_quantity
+FROM c WHERE owed > total - quantity
+"""

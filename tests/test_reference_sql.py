@@ -33,6 +33,8 @@ CASES = [
     (reports.companion_products, reports.COMPANION_PRODUCTS_SQL),
     (reports.list_price_variance, reports.LIST_PRICE_VARIANCE_SQL),
     (reports.segment_summaries, reports.SEGMENT_SUMMARIES_SQL),
+    (reports.order_backlog, reports.ORDER_BACKLOG_SQL),
+    (reports.backorders, reports.BACKORDERS_SQL),
     (reports.team_sales, reports.TEAM_SALES_SQL),
     (catalog.product_history, catalog.PRODUCT_HISTORY_SQL),
     (catalog.product_codes, catalog.PRODUCT_CODES_SQL),

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from salesflow.operators import baskets, forecast, prices, teams
+from salesflow.operators import backlog, baskets, duplicates, forecast, prices, teams
 
 
 def test_companions_with_wide_orders_equal_counting_all_pairs(spark):
@@ -73,3 +73,28 @@ def test_forecasts_never_see_their_month_or_later(spark):
     assert all(before[k] == after[k] for k in before if k[1] <= cut) and all(v >= 0 for v in before.values())
     steady = made([(1, m, 7) for m in months])
     assert steady[1, months[-1]] == 7
+
+
+def test_customer_groups_follow_long_chains(spark):
+    rng = random.Random(6)
+    # Made-up customers: entry i shares its email with i - 1 or its phone with i + 1, so that all are one group; others match by chance.
+    chain = list(range(120))
+    rng.shuffle(chain)
+    rows = [(c, "Acme", f" A{i // 2}@x.pl\n" if i % 2 else f"a{i // 2}@X.PL", str((i + 1) // 2)) for i, c in enumerate(chain)]
+    rows += [(200, "Acme", None, " "), (201, "Acme", "", None), (202, "Other", "a1@x.pl", "1"), (203, "Other", None, "1\t")]
+    groups = duplicates.customer_groups(spark.createDataFrame(rows, "customer_id long, company_name string, email string, phone string"))
+    assert {r.customer_id: r.master_id for r in groups.collect()} == {**dict.fromkeys(range(120), 0), 200: 200, 201: 201, 202: 202, 203: 202}
+
+
+def test_latest_orders_go_short_first(spark):
+    day = lambda d: dt.datetime(2025, 1, d)
+    orders = spark.createDataFrame([(1, day(1), None, "new"), (2, day(3), None, None), (3, day(3), None, " NEW"), (4, None, None, "NEW"),
+                                    (5, day(9), None, " shipped "), (6, day(9), day(9), "NEW")],
+                                   "order_id long, order_date timestamp_ntz, shipped_date timestamp_ntz, status string")
+    details = spark.createDataFrame([(o, 7, 4) for o in range(1, 7)] + [(3, 7, 1), (3, 7, -9), (1, 8, 5)], "order_id long, product_id long, quantity long")
+    products = spark.createDataFrame([(7,), (8,)], "product_id long")
+    short = {}
+    for owed in (6, 100):
+        stock = spark.createDataFrame([(7, -owed - 2), (7, 2), (7, None), (8, 1)], "product_id long, quantity long")
+        short[owed] = {r.order_id: r.missing_quantity for r in backlog.backorders(orders, details, stock, products).collect()}
+    assert short == {6: {3: 5, 2: 1}, 100: {3: 5, 2: 4, 1: 4, 4: 4}}

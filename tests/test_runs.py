@@ -136,3 +136,16 @@ def test_directory_is_loaded_by_file_name_once(spark, folder, out):
         assert [r["first_name"] for r in new] == ["First"] and new[0]["created_at"] is not None
         assert {r["reason"] for r in read_published(spark, out, "rejected_records").collect()} == {"duplicate_key", "salary"}
         assert read_published(spark, out, "products").count() == read_table(spark, folder, "products").count() + 1
+
+
+def test_merged_customers_keep_their_orders(spark, folder, out):
+    customers = read_table(spark, folder, "customers")
+    again = customers.where("customer_id % 7 = 0 and email <> ''").withColumn("customer_id", F.col("customer_id") + 10**12)
+    orders = read_table(spark, folder, "sales_orders").withColumn(
+        "customer_id", F.when(F.col("customer_id") % 14 == 0, F.col("customer_id") + 10**12).otherwise(F.col("customer_id")))
+    for _ in range(2):
+        after = runs.run_customer_merge(spark, _folder_with(folder, customers=customers.unionByName(again), sales_orders=orders), out)
+        assert after.where("customer_id >= 1000000000000").isEmpty() and after.columns == customers.columns
+    merged = read_published(spark, out, "sales_orders")
+    assert merged.count() == orders.count()
+    assert merged.join(again.select("customer_id"), "customer_id", "left_semi").isEmpty() and not again.isEmpty()
