@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesflow.io import read_table
-from salesflow.plans import catalog, ingest, runs, sales
+from salesflow.plans import catalog, ingest, inventory, runs, sales
 from salesflow.published import publish, read_published
 from tests.compare import assert_same_rows
 
@@ -33,6 +33,10 @@ def _folder_with(folder: str, **tables) -> str:
     return new
 
 
+def _totals(df):
+    return df.where("category_id is null and product_id is null") if "period_type" in df.columns else df
+
+
 def test_a_commit_shows_all_changes_or_none(spark, out):
     assert read_published(spark, out, "a") is None
     publish(spark, out, {"a": spark.range(2), "b": spark.range(3)})
@@ -149,3 +153,19 @@ def test_merged_customers_keep_their_orders(spark, folder, out):
     merged = read_published(spark, out, "sales_orders")
     assert merged.count() == orders.count()
     assert merged.join(again.select("customer_id"), "customer_id", "left_semi").isEmpty() and not again.isEmpty()
+
+
+def test_nightly_run_publishes_everything_once(spark, folder, out):
+    first = {r["table_name"]: r.asDict() for r in runs.run_night(spark, folder, out).collect()}
+    assert set(first) == set(runs.NIGHTLY_TABLES)
+    for name, row in first.items():
+        assert row["n_after"] == row["n_before"] + row["n_added"] - row["n_removed"] == _totals(read_published(spark, out, name)).count(), name
+    loaded = ingest.inbox_load(spark, folder).agg(F.sum("n_loaded")).first()[0]
+    done = {(r["action"], r["status"]): r["count"] for r in catalog.apply_product_requests(spark, folder).groupBy("action", "status").count().collect()}
+    new = first["customers"]["n_added"] + first["employees"]["n_added"] + first["products"]["n_added"]
+    assert new <= loaded + done["ADD", "ok"] and first["products"]["n_removed"] <= done.get(("DELETE", "ok"), 0) and first["inventory"]["n_changed"] > 0
+    orders, summaries = (read_published(spark, out, n) for n in ("sales_orders", "sales_summaries"))
+    assert_same_rows(orders.select("order_id", "order_date"), folder, f"SELECT order_id, order_date FROM ({inventory.MERGE_ORDER_CHANGES_SQL})")
+    again = runs.run_night(spark, folder, out).collect()
+    assert all(r["n_added"] == r["n_changed"] == r["n_removed"] == 0 for r in again), again
+    assert read_published(spark, out, "sales_summaries").exceptAll(summaries).isEmpty()
