@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..io import cut_lineage
 from .ordering import global_row_number, prefix_last_non_null
 
 OK, INVALID, NOT_FOUND, REFERENCED = "ok", "invalid", "not_found", "referenced"
@@ -254,16 +255,17 @@ def apply_requests(requests: DataFrame, products: DataFrame, categories: DataFra
     table), ``deleted`` (removed rows with their deleting seq) and ``added`` (the ADD outcomes).
     """
     reqs = requests_once(requests)
-    adds = add_products(reqs.where(F.col("action") == "ADD").drop("action"), categories, suppliers, last_id)
+    # The outcomes of each kind are read by several of the results; staged, they are worked out once and plans stay short.
+    adds = cut_lineage(add_products(reqs.where(F.col("action") == "ADD").drop("action"), categories, suppliers, last_id))
     ok_adds = adds.where(F.col("status") == OK)
     life = (stored_lifetimes(products)
             .unionByName(ok_adds.select("product_id", F.lit(True).alias("_known"), F.col("seq").alias("created_seq"),
                                         F.lit(None).cast("long").alias("deleted_seq"))))
     dels = reqs.where(F.col("action") == "DELETE").select("seq", "product_id")
-    del_out = classify_deletes(dels, life, referenced_ids(dels, details, inventory))
+    del_out = cut_lineage(classify_deletes(dels, life, referenced_ids(dels, details, inventory)))
     deleted_at = del_out.where(F.col("status") == OK).select("product_id", F.col("seq").alias("deleted_seq"))
     life = life.drop("deleted_seq").join(deleted_at, "product_id", "left")
-    ups = classify_updates(reqs.where(F.col("action") == "UPDATE").drop("action"), life)
+    ups = cut_lineage(classify_updates(reqs.where(F.col("action") == "UPDATE").drop("action"), life))
 
     catalogue = products.unionByName(new_product_rows(adds, now))
     patched, _ = patch_products(catalogue, ups.where(F.col("status") == OK), now)
