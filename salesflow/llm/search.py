@@ -1,10 +1,15 @@
-"""Exact top-k search by BM25 for queries as long as whole documents, over sharded indexes.
+"""Exact top-k search by BM25 for queries as long as whole documents, over sharded indexes with block maxima.
 
-Documents are dealt to shards of bounded size.  A long query shares some word with almost every document, so nothing
-can be skipped, and every document of a shard is scored.  The terms that many documents have are scored by a matrix
-product in single precision, the others by their postings.  Documents that may be among the best k by these scores
-are then scored anew in double precision, always in the same order, so equal documents have equal scores.  Term weights
-use the statistics of all documents, so the shards' lists merge into exactly the list that one index would give.
+Documents are dealt to shards of bounded size.  A shard places similar documents side by side and cuts them into
+blocks, and keeps for each term the largest score that it gives any document of a block (block-max WAND with blocks
+that all terms share).  A query adds up these maxima.  Blocks whose sum is under the query's ``k``-th best score so far
+are skipped.  In the others, the terms that many documents have are scored by a matrix product in single precision and the
+rest by their postings.  Documents that may be among the best by these scores are then scored anew in double precision,
+always in the same order, so equal documents have equal scores.
+
+A query starts with the ``k``-th best score that it reaches in one shard, the pilot.  No more than ``k - 1`` documents of
+the corpus can lie between that and the best, so nothing is lost.  Term weights use the statistics of all documents, so
+the shards' lists merge into exactly the list that one index would give.
 
 Queries are stored in the shared folder, and each shard reads them from there a batch at a time.  A task holds one
 shard and one batch of queries, however many queries there are.  The folder is reached through ``pyarrow.fs``.
@@ -29,7 +34,9 @@ K1, B = 1.2, 0.75
 _COMMON = 16  # a term is common if one in so many documents of the shard has it
 _TOGETHER = 32  # queries scored at once
 _POSTINGS = 1 << 20  # looked up at once, unless one query or document has more
-_ROUNDING = 1e-3  # well over the relative error of the first scores
+_ROUNDING = 1e-3  # well over the relative error of sums in single precision
+_BLOCK = 64  # documents
+_SKETCH = 256  # numbers that stand for a document when similar ones are put side by side
 
 
 def _bags(data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -75,66 +82,134 @@ def document_frequencies(bags: DataFrame) -> DataFrame:
     return bags.select("terms").mapInArrow(counted, "term bigint, df bigint").groupBy("term").agg(F.sum("df").alias("df"))
 
 
+def _side_by_side(matrix: np.ndarray, least: int) -> np.ndarray:
+    """An order of the columns of ``matrix`` that keeps similar ones together.
+
+    The columns are halved along the direction in which they differ most, and so are the halves, down to ``least``.
+    """
+    matrix = matrix / np.maximum(np.linalg.norm(matrix, axis=0), 1e-9)
+    start = np.random.default_rng(0).standard_normal(len(matrix)).astype(np.float32)
+    parts, done = [np.arange(matrix.shape[1])], [np.empty(0, np.int64)]
+    while parts:
+        part = parts.pop()
+        if len(part) <= least:
+            done.append(part)
+            continue
+        columns = matrix[:, part]
+        columns -= columns.mean(1, keepdims=True)
+        direction = start
+        for _ in range(6):
+            direction = columns @ (direction @ columns)
+            direction /= max(1e-12, np.linalg.norm(direction))
+        part = part[np.argsort(direction @ columns, kind="stable")]
+        half = -(-len(part) // least) // 2 * least
+        parts += [part[half:], part[:half]]
+    return np.concatenate(done)
+
+
 class _Shard:
-    """The documents of one shard by smaller id, with their terms, and each term's documents."""
+    """The documents of one shard, similar ones in the same block, with their terms and each term's block maxima."""
 
     def __init__(self, docs: pa.Table, mean_words: float):
-        ids = docs.column("doc_id").to_numpy()
-        ranked = np.argsort(ids, kind="stable")  # equal scores are ordered by id
-        self.ids = ids[ranked]
+        ids, words = docs.column("doc_id").to_numpy(), docs.column("words").to_numpy()
         lists = docs.column("terms").combine_chunks()
-        sizes = lists.value_lengths().to_numpy()
-        self.size = sizes[ranked].astype(np.int64)
-        self.start = np.cumsum(self.size) - self.size  # of each document's terms
-        order = _ranges((np.cumsum(sizes) - sizes)[ranked], np.cumsum(sizes)[ranked])
-        self.terms, self.term = np.unique(lists.flatten().to_numpy()[order], return_inverse=True)
-        count = docs.column("counts").combine_chunks().flatten().to_numpy()[order]
-        doc = np.repeat(np.arange(len(ids)), self.size)
-        words = docs.column("words").to_numpy()[ranked][doc]
-        self.impact = count * (K1 + 1) / (count + K1 * (1 - B + B * words / mean_words))
-        by_term = np.argsort(self.term, kind="stable")
-        self.found_in, self.found_impact = doc[by_term], self.impact[by_term]
-        self.df = np.bincount(self.term, minlength=len(self.terms))
-        self.first = np.cumsum(self.df) - self.df  # of each term's documents
-        common = self.df * _COMMON > len(ids)
+        size = lists.value_lengths().to_numpy().astype(np.int64)
+        self.terms, term = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        count = docs.column("counts").combine_chunks().flatten().to_numpy()
+        doc = np.repeat(np.arange(len(ids)), size)
+        impact = count * (K1 + 1) / (count + K1 * (1 - B + B * words[doc] / mean_words))
+        common = np.bincount(term, minlength=len(self.terms)) * _COMMON > len(ids)
         self.column = np.where(common, np.cumsum(common) - 1, -1)
-        self.matrix = np.zeros((np.count_nonzero(common), len(ids)), np.float32)
-        mine = self.column[self.term] >= 0
-        self.matrix[self.column[self.term[mine]], doc[mine]] = self.impact[mine]
+        matrix = np.zeros((np.count_nonzero(common), len(ids)), np.float32)
+        mine = common[term]
+        matrix[self.column[term[mine]], doc[mine]] = impact[mine]
+
+        # Terms are added up in few columns to compare documents.  A term of one document says nothing about others.
+        shared = np.flatnonzero((np.bincount(term, minlength=1) > 1)[term])
+        sketch = np.bincount(doc[shared] * _SKETCH + term[shared] % _SKETCH, impact[shared], len(ids) * _SKETCH).reshape(-1, _SKETCH).T
+        order = _side_by_side(sketch.astype(np.float32), _BLOCK)
+        at = _ranges((np.cumsum(size) - size)[order], np.cumsum(size)[order])
+        self.ids, self.size, self.matrix = ids[order], size[order], matrix[:, order]
+        self.start = np.cumsum(self.size) - self.size  # of each document's terms
+        self.term, self.impact = term[at], impact[at]
+        edges = np.arange(0, len(ids), _BLOCK)
+        self.blocks = len(edges)
+        self.peaks = np.maximum.reduceat(self.matrix, edges, axis=1) if len(matrix) else np.zeros((0, self.blocks), np.float32)
+        # The postings of the other terms and their block maxima, one term after the other.
+        rare = np.flatnonzero(~common[self.term])
+        key = self.term[rare] * self.blocks + np.repeat(np.arange(len(ids)) // _BLOCK, self.size)[rare]
+        by_key = np.argsort(key, kind="stable")
+        first = np.flatnonzero(np.diff(key[by_key], prepend=-1))
+        self.found_in = np.repeat(np.arange(len(ids)), self.size)[rare[by_key]]
+        self.found_impact = self.impact[rare[by_key]]
+        self.found_start, self.found_end = first, np.append(first, len(rare))[1:]
+        self.peak = np.maximum.reduceat(self.found_impact, first) if len(first) else np.empty(0)
+        found = key[by_key[first]]
+        self.peak_block = found % self.blocks
+        self.peak_end = np.searchsorted(found // self.blocks, np.arange(len(self.terms)), "right")
+        self.peak_start = np.append(0, self.peak_end[:-1])[:len(self.terms)]
         self.weights = np.zeros((_TOGETHER, len(self.terms)))
+        self.asked_blocks = self.read_blocks = 0  # how many blocks queries could have read, and did
 
-    def top(self, ends: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def top(self, ends: np.ndarray, terms: np.ndarray, weights: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The best ``k`` documents with any term of each query, best first and equal scores by smaller id.
 
-        Query i has the terms from ``ends[i]`` to ``ends[i + 1]``.  Returns the query, document id and score of each hit.
+        Query i has the terms from ``ends[i]`` to ``ends[i + 1]`` and needs no documents with scores under ``least[i]``.
+        Returns the query, document id and score of each hit.
         """
         place = np.minimum(np.searchsorted(self.terms, terms), max(0, len(self.terms) - 1))
         known = np.flatnonzero(self.terms[place] == terms) if len(self.terms) else np.empty(0, np.int64)
         query, term, weight = np.repeat(np.arange(len(ends) - 1), np.diff(ends))[known], place[known], weights[known]
         cut = np.searchsorted(query, np.arange(len(ends)))
-        rare = np.append(0, np.cumsum(np.where(self.column[term] < 0, self.df[term], 0)))[cut]
+        listed = np.append(0, np.cumsum(self.peak_end[term] - self.peak_start[term]))[cut]
         hits, at = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
         while at < len(ends) - 1:
-            end = min(at + _TOGETHER, max(at + 1, int(np.searchsorted(rare, rare[at] + _POSTINGS, "right")) - 1), len(ends) - 1)
+            end = min(at + _TOGETHER, max(at + 1, int(np.searchsorted(listed, listed[at] + _POSTINGS, "right")) - 1), len(ends) - 1)
             part = slice(cut[at], cut[end])
-            row, doc, score = self._best(query[part] - at, term[part], weight[part], end - at, k)
+            row, doc, score = self._best(query[part] - at, term[part], weight[part], least[at:end], k)
             hits.append((row + at, self.ids[doc], score))
             at = end
         return tuple(np.concatenate(x) for x in zip(*hits))
 
-    def _best(self, row: np.ndarray, term: np.ndarray, weight: np.ndarray, rows: int, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        docs, column = len(self.ids), self.column[term]
-        common, rare = column >= 0, column < 0
+    def _best(self, row: np.ndarray, term: np.ndarray, weight: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows, docs, common = len(least), len(self.ids), self.column[term] >= 0
         asked = np.zeros((rows, len(self.matrix)), np.float32)
-        asked[row[common], column[common]] = weight[common]
-        start, size = self.first[term[rare]], self.df[term[rare]]
+        asked[row[common], self.column[term[common]]] = weight[common]
+        self.weights[row, term] = weight
+        start, end = self.peak_start[term[~common]], self.peak_end[term[~common]]
+        at = _ranges(start, end)
+        cell, heavy = np.repeat(row[~common] * self.blocks, end - start) + self.peak_block.take(at), np.repeat(weight[~common], end - start)
+        rest = np.bincount(cell, self.peak.take(at) * heavy, rows * self.blocks).reshape(rows, self.blocks)
+        most = asked @ self.peaks + rest
+        needed = (most > 0) & (most >= least[:, None] * (1 - _ROUNDING))
+        self.asked_blocks += needed.size
+        self.read_blocks += np.count_nonzero(needed)
+        block = np.flatnonzero(needed.any(0))
+        doc = (block[:, None] * _BLOCK + np.arange(_BLOCK)).reshape(-1)
+        doc = doc[doc < docs]
+        column = np.zeros(docs, np.int64)
+        column[doc] = np.arange(len(doc))
+        use = np.flatnonzero(needed.reshape(-1).take(cell))
+        start, size = self.found_start.take(at[use]), (self.found_end - self.found_start).take(at[use])
         at = _ranges(start, start + size)
-        rough = asked @ self.matrix + np.bincount(np.repeat(row[rare] * docs, size) + self.found_in.take(at),
-                                                  self.found_impact.take(at) * np.repeat(weight[rare], size), rows * docs).reshape(rows, docs)
-        least = np.partition(rough, docs - k, axis=1)[:, docs - k] if docs > k else np.zeros(rows)
-        query, doc = np.nonzero((rough > 0) & (rough >= least[:, None] * (1 - _ROUNDING)))
+        rough = asked @ self.matrix[:, doc] + np.bincount(
+            np.repeat(cell[use] // self.blocks * len(doc), size) + column.take(self.found_in.take(at)),
+            self.found_impact.take(at) * np.repeat(heavy[use], size), rows * len(doc)).reshape(rows, len(doc))
+        rough[~needed[:, doc // _BLOCK]] = 0
+        if k <= len(doc):
+            least = np.maximum(least, np.partition(rough, len(doc) - k, axis=1)[:, len(doc) - k] * (1 - _ROUNDING))
+        query, found = np.nonzero((rough > 0) & (rough >= least[:, None] * (1 - _ROUNDING)))
+        doc = doc[found]
+        score = self._scores(query, doc)
+        self.weights[row, term] = 0
+        order = np.lexsort((self.ids[doc], -score, query))
+        query, doc, score = query[order], doc[order], score[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return query[best], doc[best], score[best]
+
+    def _scores(self, query: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        """The full score of each pair of a query, whose weights are set, and a document."""
         score, total, done = np.empty(len(doc)), np.append(0, np.cumsum(self.size[doc])), 0
-        self.weights[row, term] = weight
         while done < len(doc):
             end = max(done + 1, int(np.searchsorted(total, total[done] + _POSTINGS, "right")) - 1)
             start, size = self.start[doc[done:end]], self.size[doc[done:end]]
@@ -142,11 +217,7 @@ class _Shard:
             parts = self.weights.take(np.repeat(query[done:end] * len(self.terms), size) + self.term.take(at)) * self.impact.take(at)
             score[done:end] = np.bincount(np.repeat(np.arange(end - done), size), parts, end - done)
             done = end
-        self.weights[row, term] = 0
-        order = np.lexsort((doc, -score, query))
-        query, doc, score = query[order], doc[order], score[order]
-        best = np.arange(len(query)) - np.searchsorted(query, query) < k
-        return query[best], doc[best], score[best]
+        return score
 
 
 def _ranges(start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -155,6 +226,21 @@ def _ranges(start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(start - (np.cumsum(sizes) - sizes), sizes)
 
 
+def _stored(folder: str, rows: int, columns: list[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of a folder of Parquet files, some at a time."""
+    store, base = fs.FileSystem.from_uri(folder)
+    for info in store.get_file_info(fs.FileSelector(base)):
+        if info.path.endswith(".parquet"):
+            with store.open_input_file(info.path) as file:
+                yield from pq.ParquetFile(file).iter_batches(rows, columns=columns)
+
+
+def _answers(shard: _Shard, block: pa.RecordBatch, least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    lists = block.column("terms")
+    ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)))
+    return shard.top(ends, lists.flatten().to_numpy(), block.column("weights").flatten().to_numpy(), least, k)
+
+
 def top_documents(bags: DataFrame, queries: DataFrame, mean_words: float, k: int, shards: int, queries_per_block: int = 4096) -> DataFrame:
     """The best ``k`` documents of ``bags`` for each query: ``query_id`` and ``hits``, best first.
 
@@ -162,52 +248,67 @@ def top_documents(bags: DataFrame, queries: DataFrame, mean_words: float, k: int
     ``weights`` over 0.  Every shard reads all queries, ``queries_per_block`` at a time.  Equal scores are ordered by the
     smaller ``doc_id``.
     """
-    folder = run_folder(bags.sparkSession, "queries")
-    write_table(queries.select("query_id", "terms", "weights"), folder)
-    dealt = bags.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")).select("shard", "doc_id", "terms", "counts", "words")
+    send_package()
+    spark = bags.sparkSession
+    pilot, folder = run_folder(spark, "pilot"), run_folder(spark, "queries")
+    shard_of = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
+    dealt = bags.select(shard_of.alias("shard"), "doc_id", "terms", "counts", "words")
+    write_table(dealt.where("shard = 0").drop("shard"), pilot)
+
+    def start(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the ``k``-th best score in the pilot shard, 0 if fewer documents answer there."""
+        shard = None
+        for block in blocks:
+            least = np.zeros(len(block))
+            if shard is None:
+                docs = list(_stored(pilot, 1024, ["doc_id", "terms", "counts", "words"]))
+                shard = _Shard(pa.Table.from_batches(docs), mean_words) if docs else False
+            if shard:
+                query, _, score = _answers(shard, block, least, k)
+                last = np.flatnonzero(np.arange(len(query)) - np.searchsorted(query, query) == k - 1)
+                least[query[last]] = score[last]
+            yield pa.RecordBatch.from_arrays([*(block.column(n) for n in ("query_id", "terms", "weights")), pa.array(least)],
+                                             ["query_id", "terms", "weights", "least"])
+
+    write_table(queries.select("query_id", "terms", "weights")
+                .mapInArrow(start, "query_id bigint, terms array<bigint>, weights array<double>, least double"), folder)
 
     def search(docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = _Shard(pa.Table.from_batches(docs), mean_words)
-        store, base = fs.FileSystem.from_uri(folder)
-        for info in store.get_file_info(fs.FileSelector(base)):
-            if not info.path.endswith(".parquet"):
-                continue
-            with store.open_input_file(info.path) as file:
-                for block in pq.ParquetFile(file).iter_batches(queries_per_block, columns=["query_id", "terms", "weights"]):
-                    ids, lists, weights = (block.column(name) for name in ("query_id", "terms", "weights"))
-                    ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)))
-                    query, doc, score = shard.top(ends, lists.flatten().to_numpy(), weights.flatten().to_numpy(), k)
-                    asked, first = np.unique(query, return_index=True)
-                    hits = pa.StructArray.from_arrays([pa.array(-score), pa.array(doc)], ["lost", "doc_id"])
-                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(asked)), pa.ListArray.from_arrays(
-                        np.append(first, len(query)).astype(np.int32), hits)], ["query_id", "hits"])
+        for block in _stored(folder, queries_per_block, ["query_id", "terms", "weights", "least"]):
+            query, doc, score = _answers(shard, block, block.column("least").to_numpy(), k)
+            asked, first = np.unique(query, return_index=True)
+            hits = pa.StructArray.from_arrays([pa.array(-score), pa.array(doc)], ["lost", "doc_id"])
+            yield pa.RecordBatch.from_arrays([block.column("query_id").take(pa.array(asked)), pa.ListArray.from_arrays(
+                np.append(first, len(query)).astype(np.int32), hits)], ["query_id", "hits"])
 
-    send_package()
     found = dealt.groupBy("shard").applyInArrow(search, "query_id bigint, hits array<struct<lost: double, doc_id: bigint>>")
     merged = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k)
     best = F.transform(merged, lambda h: F.struct(h["doc_id"].alias("doc_id"), (-h["lost"]).alias("score")))
     return found.groupBy("query_id").agg(best.alias("hits"))
 
 
-def similar(docs: DataFrame, asked: Column, k: int = 10, docs_per_shard: int = 4096) -> DataFrame:
+def similar(docs: DataFrame, asked: Column, k: int = 10, terms_per_shard: int = 1 << 20) -> DataFrame:
     """For each of ``docs`` where ``asked`` holds, the ``k`` documents that answer it best, itself included.
 
     A document's query is made of all terms of its text that another document has too, each weighed by its inverse
     document frequency.  Returns ``doc_id`` and ``hits``, an array of ``doc_id`` and ``score``, best first; a document
     without such terms has no hits.  Rows without ``doc_id`` are left out; rows that repeat an id are found as often as
-    they occur.
+    they occur, and the one with the fewest words asks (of these, the one with the smallest list of terms).
+
+    ``terms_per_shard`` bounds the memory of a task: about how many distinct terms its documents have, added up.
     """
     counted = docs.where("doc_id is not null").select("doc_id", asked.alias("asked"), term_counts("text").alias("bag"))
     bags = cut_lineage(counted.select("doc_id", "asked", "bag.*"))
-    total = bags.agg(F.count(F.lit(1)).alias("n"), F.avg("words").alias("words")).first()
+    total = bags.agg(F.count(F.lit(1)).alias("n"), F.avg("words").alias("words"), F.sum(F.size("terms")).alias("terms")).first()
     n = total["n"]
     inverse = F.log(1 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    own = bags.where("asked").dropDuplicates(["doc_id"])
+    own = bags.where("asked").groupBy("doc_id").agg(F.min(F.struct("words", "terms")).alias("bag")).select("doc_id", "bag.terms")
     weighed = (own.select("doc_id", F.explode("terms").alias("term"))
                .join(document_frequencies(bags).where("df > 1"), "term")
                .select("doc_id", F.struct("term", inverse.alias("weight")).alias("t")))
     queries = (weighed.groupBy(F.col("doc_id").alias("query_id")).agg(F.collect_list("t").alias("t"))
                .select("query_id", F.col("t.term").alias("terms"), F.col("t.weight").alias("weights")))
-    found = top_documents(bags, queries, total["words"] or 1.0, k, max(1, -(-n // docs_per_shard)))
+    found = top_documents(bags, queries, total["words"] or 1.0, k, max(1, -(-(total["terms"] or 0) // terms_per_shard)))
     return (own.select("doc_id").join(found, F.col("doc_id") == F.col("query_id"), "left")
             .select("doc_id", F.coalesce("hits", F.array().cast("array<struct<doc_id: bigint, score: double>>")).alias("hits")))

@@ -177,7 +177,7 @@ def test_search_equals_scoring_every_document(spark):
 def test_whole_texts_find_what_shares_only_their_common_words(spark):
     rare = [f"rare{i}" for i in range(30)]
     texts = [" ".join(rare + WORDS[:6]), " ".join(rare)] + [" ".join(WORDS[i % 6:6] + [f"own{i}"]) for i in range(40)]
-    hits = search.similar(frame(spark, texts), F.col("doc_id") == 0, docs_per_shard=16).first()["hits"]
+    hits = search.similar(frame(spark, texts), F.col("doc_id") == 0, terms_per_shard=100).first()["hits"]
     bags = [set(t.split()) for t in texts]
     df = Counter(w for b in bags for w in b)
     mean, scores = sum(map(len, bags)) / len(bags), []
@@ -192,13 +192,37 @@ def test_queries_reach_a_shard_in_batches(monkeypatch):
     docs = pa.table({"doc_id": [3, 1, 2, 2], "terms": [[5, 9], [5], [9], []], "counts": [[1, 2], [1], [1], []], "words": [3, 1, 1, 0]})
     shard = search._Shard(docs, 1.25)
     ends, terms = np.array([0, 2, 2, 3, 4]), np.array([5, 9, 7, 9])
-    whole = shard.top(ends, terms, np.ones(4), 2)
+    whole = shard.top(ends, terms, np.ones(4), np.zeros(4), 2)
     monkeypatch.setattr(search, "_TOGETHER", 1)
     monkeypatch.setattr(search, "_POSTINGS", 1)
-    assert [x.tolist() for x in shard.top(ends, terms, np.ones(4), 2)] == [x.tolist() for x in whole]
+    assert [x.tolist() for x in shard.top(ends, terms, np.ones(4), np.zeros(4), 2)] == [x.tolist() for x in whole]
     assert whole[0].tolist() == [0, 0, 3, 3] and whole[1].tolist() == [3, 1, 2, 3]
 
 
+def test_blocks_without_a_chance_are_skipped_and_no_hit_is_lost():
+    """Made-up documents on ten subjects with words of their own: queries read the blocks of one subject."""
+    rng = np.random.default_rng(3)
+    lists = [np.unique(rng.integers(0, 60, 30) + 1000 * (i % 10)) for i in range(2000)]
+    docs = pa.table({"doc_id": rng.permutation(2000), "terms": lists, "counts": [rng.integers(1, 4, len(x)) for x in lists],
+                     "words": [len(x) for x in lists]})
+    shard = search._Shard(docs, 24.0)
+    ends = np.append(0, np.cumsum([len(x) for x in lists[:50]]))
+    asked = ends, np.concatenate(lists[:50]), np.ones(ends[-1])
+    every = shard.top(*asked, np.zeros(50), 2000)
+    best = np.arange(len(every[0])) - np.searchsorted(every[0], every[0]) < 10
+    shard.asked_blocks = shard.read_blocks = 0
+    hits = shard.top(*asked, every[2][best].reshape(50, 10)[:, -1], 10)
+    assert [x.tolist() for x in hits] == [x[best].tolist() for x in every]
+    assert 0 < shard.read_blocks < shard.asked_blocks / 4
+
+
+def test_of_rows_with_one_id_the_shortest_asks(spark):
+    docs = spark.createDataFrame([(0, "sun moon"), (0, "river stone cloud"), (1, "moon"), (2, "cloud river"), (3, "sun")], "doc_id bigint, text string")
+    found = search.similar(docs, docs["doc_id"] == 0).collect()
+    assert len(found) == 1 and sorted(h["doc_id"] for h in found[0]["hits"]) == [0, 1, 3]
+    assert search.similar(docs.where("false"), docs["doc_id"] == 0).collect() == []
+
+
 def test_search_tasks_are_not_dealt_all_queries(spark):
     bags = frame(spark, made_up(20)).select("doc_id", search.term_counts("text").alias("b")).select("doc_id", "b.*")
     queries = spark.createDataFrame([(1, [1], [1.0])], "query_id bigint, terms array<bigint>, weights array<double>")
