@@ -1,12 +1,14 @@
 """Toxic documents and their offending words, by a linear-chain conditional random field.
 
 Labels say only which documents are toxic, so tokens are labelled first: by the words and word beginnings
-that toxic documents of the sample share more often than chance allows and that clean ones hardly have.
+that toxic documents of the sample have more often than chance allows and far more densely than clean ones.
 The field then learns from these tokens.  A token's evidence is the sum of the weights of the word
 and of its first letters, so new endings of a known stem are recognised; transitions carry evidence to neighbours.
 
-Texts are tagged in runs of at most 64 words.  Forward-backward gives each word its probability of being
-toxic; a document's score is that of its most toxic word, and words over one half are reported by place.
+Forward-backward gives each word its probability of being toxic; words over one half are reported by place.  Their sum,
+the number of toxic words to expect, and the length of the text decide a document's score: clean texts may have
+such a word by chance, the more so the longer they are.  Texts are computed in runs of 64 words side by side, and messages
+pass from run to run, so the runs do not show in the result.
 """
 
 from __future__ import annotations
@@ -34,33 +36,47 @@ def _features(words: Words) -> np.ndarray:
     return np.stack([(h >> np.uint64(64 - _BITS)).astype(np.int64) for h in kinds], 1)
 
 
-def _chains(row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut the words of each text into runs: the run of each word and its place in the run."""
+def _chains(row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lay the words of each text out in runs: each word's run and place there, and which runs go on with a text."""
     at = np.arange(len(row))
     first = np.flatnonzero(np.diff(row, prepend=-1))
     place = at - np.repeat(first, np.diff(first, append=len(row)))
-    run = np.cumsum(place % _RUN == 0) - 1
-    return run, place % _RUN
+    starts = place % _RUN == 0
+    return np.cumsum(starts) - 1, place % _RUN, place[starts] > 0
 
 
-def _marginals(evidence: np.ndarray, run: np.ndarray, place: np.ndarray, step: np.ndarray) -> np.ndarray:
+def _marginals(evidence: np.ndarray, run: np.ndarray, place: np.ndarray, joined: np.ndarray, step: np.ndarray) -> np.ndarray:
     """The probability that each word is toxic.  ``step[x, y]`` scores going from state x to state y."""
     if not len(evidence):
         return evidence
-    n, length = run[-1] + 1, int(place.max()) + 1
-    inside = np.zeros((length, n), bool)
+    n, length = len(joined), int(place.max()) + 1
+    inside = np.zeros((length + 1, n), bool)
     inside[place, run] = True
     score = np.zeros((length, n))
     score[place, run] = evidence
-    ahead = np.empty((length, n))  # log odds of toxic from the words up to here
-    ahead[0] = score[0] + step[0, 1] - step[0, 0]
-    for t in range(1, length):
-        ahead[t] = score[t] + np.logaddexp(step[0, 1], ahead[t - 1] + step[1, 1]) - np.logaddexp(step[0, 0], ahead[t - 1] + step[1, 0])
-    back = np.zeros((length, n))  # log odds of toxic from the words after here
-    for t in range(length - 2, -1, -1):
-        later = score[t + 1] + back[t + 1]
-        odds = np.logaddexp(step[1, 0], later + step[1, 1]) - np.logaddexp(step[0, 0], later + step[0, 1])
-        back[t] = np.where(inside[t + 1], odds, 0)
+    # Runs start without word from their neighbours and are computed anew with it until it no longer changes.
+    ahead, before = np.empty((length, n)), np.full(n, -np.inf)  # log odds of toxic from the words up to here
+    while True:
+        last = before
+        for t in range(length):
+            last = ahead[t] = score[t] + np.logaddexp(step[0, 1], last + step[1, 1]) - np.logaddexp(step[0, 0], last + step[1, 0])
+        heard = np.where(joined, np.roll(last, 1), -np.inf)
+        if np.allclose(heard, before, 0, 1e-9):
+            break
+        before = heard
+    goes_on = np.append(joined[1:], False)
+    inside[length] = goes_on
+    back, after = np.zeros((length, n)), np.zeros(n)  # log odds of toxic from the words after here
+    while True:
+        later = after
+        for t in range(length - 1, -1, -1):
+            odds = np.logaddexp(step[1, 0], later + step[1, 1]) - np.logaddexp(step[0, 0], later + step[0, 1])
+            back[t] = np.where(inside[t + 1], odds, 0)
+            later = score[t] + back[t]
+        heard = np.where(goes_on, np.roll(later, -1), 0)
+        if np.allclose(heard, after, 0, 1e-9):
+            break
+        after = heard
     return 1 / (1 + np.exp(-np.clip(ahead + back, -500, 500)))[place, run]
 
 
@@ -77,15 +93,24 @@ def _first_of_copies(words: Words, lows: int = 3) -> np.ndarray:
 
 
 def _telling_features(features: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Which features at least ten toxic documents have for each clean one, and more of them than by chance."""
-    size = int(features.max(initial=0)) + 1
-    keys = np.unique(doc[:, None].repeat(features.shape[1], 1).reshape(-1) * size + features.reshape(-1))
+    """Which features more toxic documents have than by chance, at ten times the rate per word of clean ones or more."""
+    size, kinds = int(features.max(initial=0)) + 1, features.shape[1]
+    flat, bad_word = features.reshape(-1), np.repeat(toxic[doc], kinds)
+    rate = [np.bincount(flat[bad_word == x], minlength=size) / max(1, np.count_nonzero(toxic[doc] == x)) for x in (True, False)]
+    keys = np.unique(np.repeat(doc, kinds) * size + flat)
     inside, feature = toxic[keys // size], keys % size
     bad, fine = np.bincount(feature[inside], minlength=size), np.bincount(feature[~inside], minlength=size)
-    # A feature of k documents is in toxic ones only with chance share**k; expect under 0.1 such among all.
+    # The chance of so many toxic ones among the documents with a feature; expect under 0.1 such features among all.
     share = min(0.9, max(0.05, inside.mean()))
-    least = np.log(10 * max(10, size)) / -np.log(share)
-    return (bad >= max(3, least)) & (bad >= 10 * fine)
+    both = np.maximum(1, bad + fine)
+    surprise = bad * np.log(np.maximum(bad, 1) / both / share) + fine * np.log(np.maximum(fine, 1) / both / (1 - share))
+    return (bad >= 3) & (bad > both * share) & (surprise >= np.log(10 * max(10, size))) & (rate[0] >= 10 * rate[1])
+
+
+def _summary(chance: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """What decides a text's score: a constant, how many toxic words to expect, and how many words there are."""
+    toxic, words = np.bincount(row, chance, rows), np.bincount(row, minlength=rows)
+    return np.stack([np.ones(rows), np.log(toxic + 0.1), np.log(words + 1)], 1)
 
 
 class ToxicityModel:
@@ -95,6 +120,7 @@ class ToxicityModel:
         self.weights = np.zeros(1 << _BITS - _TAG, np.float16)
         self.tags = np.zeros(1 << _BITS - _TAG, np.uint8)
         self.step = np.log([[0.99, 0.01], [0.9, 0.1]])
+        self.blend = np.array([-10.0, 0, 0])  # nothing is toxic until learned
         found, docs, lows, row = [], [], [], 0
         for data, offsets in slices(pa.array(texts, pa.string())):
             words = Words(data, offsets)
@@ -123,18 +149,31 @@ class ToxicityModel:
             heavy = np.argsort(np.abs(weights))  # the heaviest of the features that share a place stays
             self.weights[used[heavy] >> _TAG] = weights[heavy]
             self.tags[used[heavy] >> _TAG] = used[heavy] & ((1 << _TAG) - 1)
+            chance = _marginals(weights[features].sum(1), *_chains(doc), self.step)
+            seen = np.unique(doc)
+            self.blend = self._fit_blend(_summary(chance, doc, len(label))[seen], label[seen])
+
+    @staticmethod
+    def _fit_blend(known: np.ndarray, label: np.ndarray) -> np.ndarray:
+        """Logistic regression by Newton's method, held near zero by a small penalty."""
+        blend = np.zeros(known.shape[1])
+        for _ in range(30):
+            chance = 1 / (1 + np.exp(-np.clip(known @ blend, -30, 30)))
+            bend = (known * (chance * (1 - chance))[:, None]).T @ known + 0.1 * np.eye(len(blend))
+            blend += np.linalg.solve(bend, known.T @ (label - chance) - 0.1 * blend)
+        return blend
 
     def _fit(self, features: np.ndarray, doc: np.ndarray, truth: np.ndarray, size: int, rounds: int) -> np.ndarray:
         """The weights of the features by adaptive gradient steps that raise the likelihood of the labels."""
         weights, seen = np.zeros(size), np.full(size, 1e-8)
-        run, place = _chains(doc)
+        run, place, joined = _chains(doc)
         pairs = np.zeros((2, 2))
         now = truth.astype(int)
-        np.add.at(pairs, (np.where(place > 0, np.roll(now, 1), 0), now), 1)
+        np.add.at(pairs, (np.where((place > 0) | joined[run], np.roll(now, 1), 0), now), 1)
         # Transitions are counted; the evidence is fitted around them.
         self.step = np.log((pairs + 1) / (pairs + 1).sum(1, keepdims=True))
         for _ in range(rounds):
-            wrong = truth - _marginals(weights[features].sum(1), run, place, self.step)
+            wrong = truth - _marginals(weights[features].sum(1), run, place, joined, self.step)
             slope = np.zeros(size)
             for kind in range(features.shape[1]):
                 slope += np.bincount(features[:, kind], wrong, size)
@@ -154,8 +193,8 @@ class ToxicityModel:
         """For each text of a run its score, and the byte spans of its toxic words, one after the other."""
         words = Words(data, offsets)
         chance = _marginals(self._evidence(words), *_chains(words.row), self.step)
-        score = np.zeros(words.rows)
-        np.maximum.at(score, words.row, chance)
+        score = 1 / (1 + np.exp(-np.clip(_summary(chance, words.row, words.rows) @ self.blend, -500, 500)))
+        score[np.bincount(words.row, minlength=words.rows) == 0] = 0
         bad = np.flatnonzero(chance >= 0.5)
         spans = np.stack([words.start[bad], words.end[bad]], 1) - offsets[words.row[bad], None]
         return score, np.split(spans, np.searchsorted(words.row[bad], np.arange(1, words.rows)))
