@@ -2,8 +2,11 @@
 
 A rule names a host and the beginning of a path; it holds for the host and its subdomains, and the longest
 fitting rule decides.  Other URLs are judged by their words: an Aho-Corasick automaton finds all terms in one
-pass, a term counts only if no letter or digit adjoins it, and a URL is blocked for one strict term or for
-several different soft ones.
+pass, a term counts only if no letter or digit adjoins it (in hosts, digits may), and a URL is blocked for one strict term
+or for several different soft ones.  A soft term in the host says more about a site than one in the path.
+
+Hosts run words together (``onlinecasino``, ``viagra24``), so strict words are also listed joined to words that sellers put
+before and after them.
 """
 
 from __future__ import annotations
@@ -19,6 +22,9 @@ from pyspark.sql import functions as F
 from .executors import arrow_udf
 
 
+HOST_WEIGHT = 2  # of a soft term in the host; one elsewhere weighs 1
+
+
 class Rule(NamedTuple):
     host: str
     path: str
@@ -42,6 +48,22 @@ SOFT_TERMS = (
     "bet", "bets", "betting", "bingo", "bonus", "casinos", "jackpot", "lottery", "lotto", "loterie", "loteria", "poker", "slots", "wager", "wetten",
     "pills", "pharmacy", "apotheke", "pharmacie", "farmacia", "potenzmittel", "prescription", "rezeptfrei", "steroids", "tramadol", "xanax",
 )
+# Names of sites of these subjects.
+SITE_NAMES = (
+    "bangbros", "brazzers", "chaturbate", "livejasmin", "onlyfans", "pornhub", "redtube", "spankbang", "stripchat", "tube8", "xhamster", "xnxx",
+    "xvideos", "youporn", "bet365", "betfair", "betsson", "betway", "bwin", "draftkings", "fanduel", "ladbrokes", "pokerstars", "tipico", "unibet",
+)
+# Words that hosts join to a strict term, before or after it.
+JOINED_WORDS = (
+    "best", "big", "buy", "cheap", "club", "free", "gratis", "hd", "hot", "hub", "kaufen", "land", "live", "mega", "my", "net", "online", "order",
+    "planet", "royal", "shop", "site", "star", "store", "super", "top", "tube", "tv", "vegas", "video", "videos", "vip", "web", "win", "world", "zone",
+)
+
+
+def with_compounds(terms: Sequence[str], joined: Sequence[str] = JOINED_WORDS) -> list[str]:
+    """The terms, and those of one word also written together with each of ``joined``, on either side."""
+    single = [t for t in terms if "-" not in t]
+    return [*terms, *(w + t for t in single for w in joined), *(t + w for t in single for w in joined)]
 
 
 def _vocabulary(strict: Sequence[str], soft: Sequence[str]) -> ahocorasick.Automaton | None:
@@ -53,16 +75,20 @@ def _vocabulary(strict: Sequence[str], soft: Sequence[str]) -> ahocorasick.Autom
     return found if terms else None
 
 
-def _blocked(url: str, vocabulary: ahocorasick.Automaton | None, soft_needed: int) -> bool:
-    url, soft = url.lower(), set()
+def _blocked(url: str, host: str, vocabulary: ahocorasick.Automaton | None, needed: int) -> bool:
+    url, soft = url.lower(), {}
+    start = url.find("://") + 3 if host else 0
+    end = start + len(host)
     for last, (term, alone) in vocabulary.iter(url) if vocabulary else ():
         first = last - len(term) + 1
-        if (first and url[first - 1].isalnum()) or url[last + 1:last + 2].isalnum():
+        in_host = start <= first and last < end
+        inside = str.isalpha if in_host else str.isalnum
+        if (first and inside(url[first - 1])) or inside(url[last + 1:last + 2]):
             continue
         if alone:
             return True
-        soft.add(term)
-    return len(soft) >= soft_needed
+        soft[term] = max(soft.get(term, 0), HOST_WEIGHT if in_host else 1)
+    return len(soft) > 1 and sum(soft.values()) >= needed
 
 
 def _fitting_rule(host: str, path: str, rules: dict[str, list[Rule]]) -> Rule | None:
@@ -76,13 +102,14 @@ def _fitting_rule(host: str, path: str, rules: dict[str, list[Rule]]) -> Rule |
     return best
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), strict: Sequence[str] = STRICT_TERMS,
-               soft: Sequence[str] = SOFT_TERMS, soft_needed: int = 2) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), strict: Sequence[str] = (*with_compounds(STRICT_TERMS), *SITE_NAMES),
+               soft: Sequence[str] = SOFT_TERMS, soft_needed: int = 3) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) to ``pages`` from its column ``url``.
 
     The host runs from the first ``://`` to the next ``/``, ``?``, ``#`` or the end, A-Z lower-cased; the path from
     there to ``?``, ``#`` or the end.  Both are empty if the URL is null or has no ``://``.  ``rule`` is the fitting
-    rule's host and path, or null where the vocabulary decided.  Of equal rules the first counts.  Rules and
+    rule's host and path, or null where the vocabulary decided: one of ``strict``, or two or more of ``soft`` that together
+    weigh ``soft_needed``, blocks.  Of equal rules the first counts.  Rules and
     terms are sent to every task, so keep them to what fits in memory, some hundred thousand.
     """
 
@@ -96,7 +123,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), strict: Sequence[st
             for url, host, path in zip(urls.to_pylist(), hosts.to_pylist(), paths.to_pylist()):
                 rule = _fitting_rule(host, path, by_host)
                 names.append(rule.host + rule.path if rule else None)
-                found.append(rule.verdict if rule else "block" if _blocked(url or "", vocabulary, soft_needed) else "allow")
+                found.append(rule.verdict if rule else "block" if _blocked(url or "", host, vocabulary, soft_needed) else "allow")
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(found, pa.string())], ["rule", "verdict"])
 
     def part(group: int):
