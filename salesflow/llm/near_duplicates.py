@@ -25,6 +25,7 @@ from .arrays import slices
 from .executors import arrow_udf
 
 _SEED = 42
+_SPREAD = 16  # tasks that share the links of one fingerprint
 
 
 def _fingerprints(data: bytes, offsets: np.ndarray, shingle: int) -> np.ndarray:
@@ -89,6 +90,15 @@ def links(fingerprints: DataFrame, radius: int) -> DataFrame:
     return pairs.where((F.col("a") > F.col("b")) & close).select("a", "b").distinct()
 
 
+def _with_lowest(edges: DataFrame, lowest: DataFrame) -> DataFrame:
+    """Add the column ``m`` of ``lowest`` to the links of each ``a``.
+
+    All links of a large class meet at its smallest member, so those of one ``a`` are dealt to several tasks.
+    """
+    parts = lowest.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))))
+    return edges.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(_SPREAD)).cast("int")).join(parts, ["a", "part"]).drop("part")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The smallest value reachable from each ``node`` of ``edges`` (``a`` > ``b``), as ``root``; roots have no row.
 
@@ -101,9 +111,9 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        edges = (both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
+        edges = (_with_lowest(both.where("b > a"), lowest).select(F.col("b").alias("a"), F.col("m").alias("b")))
         lowest = edges.groupBy("a").agg(F.min("b").alias("m"))
-        edges = edges.join(lowest, "a")
+        edges = _with_lowest(edges, lowest)
         edges = cut_lineage(edges.select("a", F.col("m").alias("b"))
                             .unionByName(edges.where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b")))
                             .distinct())

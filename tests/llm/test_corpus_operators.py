@@ -7,6 +7,7 @@ import itertools
 import math
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -289,8 +290,11 @@ def test_url_rules_and_words(spark):
 
 
 def test_default_words_block_by_subject_only(spark):
-    blocked = ["http://gambling.org/", "http://roulette.org/", "http://sportwetten.org/", "http://paris-sportifs.org/", "http://apuestas.org/"]
-    clean = ["http://farm.example.org/en/1?page=2&ref=x", "http://track.example.org/free?ads=live", "http://example.org/win-a-hot-meal"]
+    blocked = ["http://gambling.org/", "http://roulette.org/", "http://sportwetten.org/", "http://paris-sportifs.org/", "http://apuestas.org/",
+               "https://www.pornhub.com/", "http://xvideos.com/a", "http://onlinecasino.de/", "http://viagra24.net/", "http://poker.org/bonus",
+               "http://example.org/nude/sexy/escorts"]
+    clean = ["http://farm.example.org/en/1?page=2&ref=x", "http://track.example.org/free?ads=live", "http://example.org/win-a-hot-meal",
+             "http://library.org/poker/bonus-chapter", "http://example.org/casino24x", "http://pokerpoker.org/poker"]
     table = spark.createDataFrame([(u,) for u in blocked + clean], "url string")
     assert {r["url"] for r in urls.judge_urls(table).where("verdict = 'block'").collect()} == set(blocked)
 
@@ -303,10 +307,27 @@ def test_held_out_accuracy(spark, scale):
     found = language.predict_languages(docs, language.train(docs)).where("lang is not null and lang_pred <> 'und'").toPandas()
     assert (found["lang"] == found["lang_pred"]).mean() > 0.97
     tagged = toxicity.score_toxicity(docs, toxicity.train(docs, labels)).join(labels, "doc_id").where("text is not null").toPandas()
+    tagged = tagged[[zlib.crc32(str(i).encode()) % 5 == 0 for i in tagged["doc_id"]]]
     clean = tagged[tagged["toxic"] == 0]
     assert (clean["predicted"] == 0).mean() > 0.98
     if scale == "sf0.1":
-        assert (tagged[tagged["toxic"] == 1]["predicted"] == 1).mean() > 0.7
+        assert (tagged[tagged["toxic"] == 1]["predicted"] == 1).mean() >= 0.9
+
+
+@pytest.mark.parametrize("run", [1, 3, 64])
+def test_toxic_words_are_weighed_over_whole_texts(monkeypatch, run):
+    """The marginals equal those of all labellings, wherever a text is cut for computing."""
+    monkeypatch.setattr(toxicity, "_RUN", run)
+    rng = np.random.default_rng(4)
+    row, step = np.repeat([0, 2, 3], [7, 1, 9]), np.log([[0.7, 0.3], [0.4, 0.6]])
+    evidence = rng.normal(size=len(row)) * 2
+    found = toxicity._marginals(evidence, *toxicity._chains(row), step)
+    for text in np.unique(row):
+        mine, total, toxic = evidence[row == text], 0.0, 0.0
+        for labels in itertools.product((0, 1), repeat=len(mine)):
+            chance = math.exp(np.dot(mine, labels) + sum(step[a, b] for a, b in zip((0, *labels), labels)))
+            total, toxic = total + chance, toxic + chance * np.array(labels)
+        assert np.allclose(found[row == text], toxic / total)
 
 
 def test_models_without_training_rows(spark):
