@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..io import read_table
-from ..operators import backlog, baskets, catalog, forecast, prices, segments, teams
+from ..operators import backlog, baskets, catalog, forecast, prices, recommendations, segments, teams
 from .inventory import APPLY_INVENTORY_SQL, apply_inventory
 from .sales import load_lines, load_order_lines
 
@@ -21,6 +21,8 @@ from .sales import load_lines, load_order_lines
 HISTORY_START = dt.date(2020, 1, 1)
 FORECAST_START = dt.date(2025, 1, 1)
 FORECAST_END = dt.date(2026, 1, 1)
+# Recommendations are made from the orders before this day.
+RECOMMENDED_ON = dt.date(2025, 7, 1)
 
 
 def companion_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,6 +68,13 @@ def backorders(spark: SparkSession, folder: str) -> DataFrame:
     return backlog.backorders(t("sales_orders"), t("order_details"), apply_inventory(spark, folder), t("products"))
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products for each customer that they haven't bought yet and that most others have."""
+    orders = read_table(spark, folder, "sales_orders").where(F.col("order_date") < F.lit(RECOMMENDED_ON)).select("order_id", "customer_id")
+    purchases = read_table(spark, folder, "order_details").select("order_id", "product_id").join(orders, "order_id")
+    return recommendations.recommend_products(purchases, read_table(spark, folder, "products"))
+
+
 COMPANION_PRODUCTS_SQL = """
 WITH b AS (SELECT DISTINCT order_id, product_id FROM order_details WHERE product_id IN (SELECT product_id FROM products)),
 p AS (SELECT a.product_id, c.product_id AS companion_id, count(*) AS n_orders
@@ -144,3 +153,13 @@ c AS (SELECT *, sum(quantity) OVER (PARTITION BY product_id ORDER BY order_date
 SELECT order_id, product_id, order_date, CAST(quantity AS BIGINT) AS quantity, CAST(least(quantity, owed - (total - quantity)) AS BIGINT) AS missing_quantity
 FROM c WHERE owed > total - quantity
 """
+
+PRODUCT_RECOMMENDATIONS_SQL = f"""
+WITH b AS (SELECT DISTINCT customer_id, product_id FROM order_details JOIN sales_orders USING (order_id)
+           WHERE customer_id IS NOT NULL AND order_date < DATE '{RECOMMENDED_ON}' AND product_id IN (SELECT product_id FROM products)),
+n AS (SELECT product_id, count(customer_id) AS buyers FROM (SELECT DISTINCT product_id FROM products WHERE coalesce(discontinued, 0) = 0)
+      LEFT JOIN b USING (product_id) GROUP BY 1),
+c AS (SELECT customer_id, product_id, buyers FROM (SELECT DISTINCT customer_id FROM b) CROSS JOIN n ANTI JOIN b USING (customer_id, product_id))
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY buyers DESC, product_id) AS recommendation_rank, product_id
+FROM c QUALIFY recommendation_rank <= 10
+"""

@@ -34,6 +34,7 @@ CASES = [
     (reports.list_price_variance, reports.LIST_PRICE_VARIANCE_SQL),
     (reports.segment_summaries, reports.SEGMENT_SUMMARIES_SQL),
     (reports.order_backlog, reports.ORDER_BACKLOG_SQL),
+    (reports.product_recommendations, reports.PRODUCT_RECOMMENDATIONS_SQL),
     (reports.backorders, reports.BACKORDERS_SQL),
     (reports.team_sales, reports.TEAM_SALES_SQL),
     (catalog.product_history, catalog.PRODUCT_HISTORY_SQL),

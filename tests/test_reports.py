@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from salesflow.operators import backlog, baskets, duplicates, forecast, prices, teams
+from salesflow.operators import backlog, baskets, duplicates, forecast, prices, recommendations, teams
 
 
 def test_companions_with_wide_orders_equal_counting_all_pairs(spark):
@@ -98,3 +98,19 @@ def test_latest_orders_go_short_first(spark):
         stock = spark.createDataFrame([(7, -owed - 2), (7, 2), (7, None), (8, 1)], "product_id long, quantity long")
         short[owed] = {r.order_id: r.missing_quantity for r in backlog.backorders(orders, details, stock, products).collect()}
     assert short == {6: {3: 5, 2: 1}, 100: {3: 5, 2: 4, 1: 4, 4: 4}}
+
+
+def test_recommendations_fill_the_gaps_between_what_a_customer_bought(spark):
+    rng = random.Random(6)
+    products = [(p, rng.choice([0, 0, 0, 1, None])) for p in range(30)] + [(30, 0), (30, 0)]
+    bought = [(c, rng.randrange(33)) for c in range(20) for _ in range(rng.choice([1, 5, 60]))] + [(None, 3), (50, 99), (51, None), (52, 1)] * 2
+    bought += [(53, p) for p in range(31)]  # has bought everything
+    got = recommendations.recommend_products(spark.createDataFrame(bought, "customer_id long, product_id long"),
+                                             spark.createDataFrame(products, "product_id long, discontinued byte"), k=4).collect()
+    known = {(c, p) for c, p in bought if c is not None and p is not None and p <= 30}
+    buyers = Counter(p for _, p in known)
+    offered = sorted({p for p, gone in products if not gone}, key=lambda p: (-buyers[p], p))
+    want = {(c, rank, p) for c in {c for c, _ in known} for rank, p in enumerate([p for p in offered if (c, p) not in known][:4], 1)}
+    assert sorted(map(tuple, got)) == sorted(want)
+    nothing = spark.createDataFrame([], "customer_id long, product_id long")
+    assert recommendations.recommend_products(nothing, spark.createDataFrame([], "product_id long, discontinued byte")).count() == 0
