@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.checks import is_valid_email, is_valid_pesel
+from ..io import spread
 
 
 def validate_emails(customers: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def duplicate_order_lines(details: DataFrame) -> DataFrame:
     """(order_id, product_id) keys held by two or more lines, with line count, distinct rows and quantity."""
     cols = ["order_id", "product_id", "unit_price", "quantity", "discount"]
     # Partitioning by the line key serves both aggregates, so the table is shuffled once.
-    per_row = details.repartition("order_id", "product_id").groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = spread(details.repartition("order_id", "product_id"), details.count(), "order_id", "product_id").groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     return (per_row.groupBy("order_id", "product_id")
             .agg(F.sum("_n").cast("long").alias("n_lines"), F.count(F.lit(1)).cast("long").alias("n_distinct"),
                  F.sum(F.col("quantity") * F.col("_n")).cast("long").alias("total_quantity"))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from salesflow import io
 from salesflow.io import read_table
-from salesflow.operators import sales
+from salesflow.operators import quality, sales
 from salesflow.operators.ordering import global_neighbours, global_rank
 from salesflow.plans.sales import load_lines
 
@@ -38,3 +41,24 @@ def test_global_windows_are_partitioned(spark):
     windows = [line for line in plan.splitlines() if "Window [" in line]
     fact_windows = [w for w in windows if "rank(" in w or "row_number()" in w]
     assert fact_windows and all("[_bucket" in w for w in fact_windows)
+
+
+def _exchanges(df) -> list[int]:
+    """The number of partitions of each shuffle by keys."""
+    return [int(n) for n in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", _plan(df))]
+
+
+@pytest.fixture
+def order_tables(spark, monkeypatch):
+    """Made-up orders of 1000 lines, more than nine tasks hold."""
+    monkeypatch.setattr(io.spread, "__kwdefaults__", {"rows_per_task": 100})
+    orders = spark.range(500).selectExpr("id as order_id", "timestamp_ntz '2024-01-01' + make_interval(0, 0, 0, cast(id as int)) as order_date")
+    details = spark.range(1000).selectExpr("id div 2 as order_id", "id % 7 as product_id", "id % 5 as quantity", "cast(2 as decimal(10,2)) as unit_price",
+                                           "cast(0 as decimal(3,2)) as discount")
+    products = spark.range(7).selectExpr("id as product_id", "concat('p', id % 3) as product_name", "id % 2 as category_id")
+    categories = spark.range(2).selectExpr("id as category_id", "concat('c', id) as category_name")
+    return orders, details, products, categories
+
+
+def test_duplicates_are_sought_in_tasks_of_the_same_size(order_tables):
+    assert _exchanges(quality.duplicate_order_lines(order_tables[1])) == [10]
