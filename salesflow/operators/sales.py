@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import line_revenue, mean_to_cents
 from ..functions.periods import GRAINS, MONTHLY, period_end_of, with_periods
-from ..io import cut_lineage
+from ..io import cut_lineage, spread
 
 KEY = ["period_type", "period_start"]
 SUMMARY_COLUMNS = ["period_type", "period_start", "period_end", "total_quantity", "total_revenue",
@@ -26,7 +26,8 @@ def order_lines(orders: DataFrame, details: DataFrame, keep: Sequence[str] = ())
     """Order lines of known orders with their order date and line revenue (no product lookup), and the order's columns ``keep``."""
     o = orders.select("order_id", "order_date", *keep)
     d = details.select("order_id", "product_id", "quantity", "unit_price")
-    return d.join(o, "order_id").withColumn("line_revenue", line_revenue(F.col("quantity"), F.col("unit_price")))
+    rows = details.count()
+    return spread(d, rows, "order_id").join(spread(o, rows, "order_id"), "order_id").withColumn("line_revenue", line_revenue(F.col("quantity"), F.col("unit_price")))
 
 
 def sales_lines(orders: DataFrame, details: DataFrame, products: DataFrame, categories: DataFrame,

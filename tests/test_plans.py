@@ -62,3 +62,7 @@ def order_tables(spark, monkeypatch):
 
 def test_duplicates_are_sought_in_tasks_of_the_same_size(order_tables):
     assert _exchanges(quality.duplicate_order_lines(order_tables[1])) == [10]
+
+
+def test_lines_meet_their_orders_in_tasks_of_the_same_size(order_tables):
+    assert _exchanges(sales.order_lines(*order_tables[:2])) == [10, 10]
