@@ -1,8 +1,8 @@
 """Sales lines, period totals, top sellers and period summaries.
 
-Every summary is built from one aggregate of the order lines per (day, product name, category
-name): the fact table is read once and shuffled once, with map-side partial aggregation, and the much
-smaller daily result is rolled up to months, quarters and years.  Sums and counts roll up exactly;
+Every summary is built from one aggregate of the order lines per day and product name and per day and
+category name: the fact table is read once and shuffled once, with map-side partial aggregation, and the
+much smaller daily result is rolled up to months, quarters and years.  Sums and counts roll up exactly;
 averages and winners are recomputed per period from the rolled-up sums, never averaged again.
 """
 
@@ -18,6 +18,7 @@ from ..functions.periods import GRAINS, MONTHLY, period_end_of, with_periods
 from ..io import cut_lineage, spread
 
 KEY = ["period_type", "period_start"]
+NAMES = ("category_name", "product_name")
 SUMMARY_COLUMNS = ["period_type", "period_start", "period_end", "total_quantity", "total_revenue",
                    "avg_order_value", "top_selling_product", "top_selling_category"]
 
@@ -46,15 +47,17 @@ def sales_lines(orders: DataFrame, details: DataFrame, products: DataFrame, cate
                     "quantity", "unit_price", "line_revenue", *keep))
 
 
-def daily_facts(lines: DataFrame) -> DataFrame:
-    """One row per (day, product_name, category_name) with line count, quantity and revenue.
+def daily_facts(lines: DataFrame, names: Sequence[str] = NAMES) -> DataFrame:
+    """Line count, quantity and revenue of every day by each of the columns ``names``: one row per ``day``, ``kind`` and ``name``.
 
-    Lines with no order date are left out.  ``product_name`` is null for unknown products and
-    ``category_name`` for uncategorised ones; those rows still count in the day's totals.
+    ``kind`` is the column that ``name`` comes from, so the rows of one kind add up to the day's totals.  Without ``names``, one
+    row per day.  Lines with no order date are left out.  Unknown products and uncategorised ones have a null ``name``; they still count.
     """
-    cols = [c for c in ("product_name", "category_name") if c in lines.columns]
+    kinds = [F.struct(F.lit(c).alias("kind"), F.col(c).alias("name")) for c in names]
+    by = [F.inline(F.array(*kinds))] if kinds else []
     return (lines.where(F.col("order_date").isNotNull())
-            .groupBy(F.to_date("order_date").alias("day"), *cols)
+            .select(F.to_date("order_date").alias("day"), "quantity", "line_revenue", *by)
+            .groupBy("day", *(["kind", "name"] if kinds else []))
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.sum("quantity").alias("total_quantity"),
                  F.sum("line_revenue").alias("total_revenue")))
@@ -70,7 +73,7 @@ def _totals(facts: DataFrame, grains: Sequence[str]) -> DataFrame:
 
 def period_totals(lines: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
     """Line count, quantity, revenue and mean line revenue for every period with a line."""
-    t = _totals(daily_facts(lines), grains)
+    t = _totals(daily_facts(lines, ()), grains)
     return t.select(
         "period_type", "period_start", period_end_of(F.col("period_type"), F.col("period_start")).alias("period_end"),
         F.col("n_lines").cast("long").alias("n_lines"),
@@ -79,23 +82,23 @@ def period_totals(lines: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame
         mean_to_cents(F.col("total_revenue"), F.col("n_lines")).alias("avg_order_value"))
 
 
-def _top(facts: DataFrame, name_col: str, out_col: str, grains: Sequence[str]) -> DataFrame:
-    """Per period, the name with the largest summed quantity; ties go to the smallest name."""
-    per_name = (with_periods(facts.where(F.col(name_col).isNotNull())
-                             .select("day", name_col, "total_quantity"), "day", grains)
-                .groupBy(*KEY, name_col).agg(F.sum("total_quantity").alias("q")))
-    best = per_name.groupBy(*KEY).agg(F.min(F.struct((-F.col("q")).alias("nq"), F.col(name_col).alias("n"))).alias("b"))
+def _top(facts: DataFrame, kind: str, out_col: str, grains: Sequence[str]) -> DataFrame:
+    """Per period, the name of that kind with the largest summed quantity; ties go to the smallest name."""
+    per_name = (with_periods(facts.where((F.col("kind") == kind) & F.col("name").isNotNull())
+                             .select("day", "name", "total_quantity"), "day", grains)
+                .groupBy(*KEY, "name").agg(F.sum("total_quantity").alias("q")))
+    best = per_name.groupBy(*KEY).agg(F.min(F.struct((-F.col("q")).alias("nq"), F.col("name").alias("n"))).alias("b"))
     return best.select(*KEY, F.col("b.n").alias(out_col), (-F.col("b.nq")).cast("long").alias("top_quantity"))
 
 
 def top_product(lines: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
     """Best-selling product name by quantity per period (known products; same names merge)."""
-    return _top(daily_facts(lines), "product_name", "top_selling_product", grains)
+    return _top(daily_facts(lines, ["product_name"]), "product_name", "top_selling_product", grains)
 
 
 def top_category(lines: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
     """Best-selling category name by quantity per period, over categorised products only."""
-    return _top(daily_facts(lines), "category_name", "top_selling_category", grains)
+    return _top(daily_facts(lines, ["category_name"]), "category_name", "top_selling_category", grains)
 
 
 def summaries_from_facts(facts: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
@@ -105,7 +108,7 @@ def summaries_from_facts(facts: DataFrame, grains: Sequence[str] = GRAINS) -> Da
     materialised once in the checkpoint folder so the order lines are read and joined a single time.
     """
     facts = cut_lineage(facts)
-    totals = _totals(facts, grains)
+    totals = _totals(facts.where(F.col("kind") == "category_name"), grains)
     prod = _top(facts, "product_name", "top_selling_product", grains).drop("top_quantity")
     cat = _top(facts, "category_name", "top_selling_category", grains).drop("top_quantity")
     return (totals.join(cat, KEY).join(prod, KEY, "left")
@@ -124,7 +127,7 @@ def summaries(lines: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
 
 def category_monthly_revenue(lines: DataFrame) -> DataFrame:
     """Monthly line count, quantity and revenue per category name; uncategorised lines form the null group."""
-    facts = daily_facts(lines.select("order_date", "category_name", "quantity", "line_revenue"))
+    facts = daily_facts(lines, ["category_name"]).withColumnRenamed("name", "category_name")
     return (with_periods(facts, "day", [MONTHLY])
             .groupBy("period_start", "category_name")
             .agg(F.sum("n_lines").cast("long").alias("n_lines"),

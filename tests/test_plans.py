@@ -66,3 +66,9 @@ def test_duplicates_are_sought_in_tasks_of_the_same_size(order_tables):
 
 def test_lines_meet_their_orders_in_tasks_of_the_same_size(order_tables):
     assert _exchanges(sales.order_lines(*order_tables[:2])) == [10, 10]
+
+
+def test_daily_sums_have_one_row_per_name(order_tables):
+    facts = sales.daily_facts(sales.sales_lines(*order_tables))
+    days = facts.groupBy("day", "kind").agg(F.count("name").alias("names"), F.sum("n_lines").alias("lines")).collect()
+    assert {(r["kind"], r["names"], r["lines"]) for r in days} == {("category_name", 2, 2), ("product_name", 2, 2), ("category_name", 1, 2), ("product_name", 1, 2)}
