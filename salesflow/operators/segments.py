@@ -9,31 +9,37 @@ from pyspark.sql import functions as F
 
 from ..functions.money import mean_to_cents
 from ..functions.periods import GRAINS, period_end_of, with_periods
+from ..io import cut_lineage, spread
 
 SEGMENT_KEY = ["period_type", "period_start", "category_id", "product_id"]
+_DAYS_PER_TASK = 1 << 18  # a day counts in one period of each kind
 
 
 def segment_summaries(lines: DataFrame, products: DataFrame, categories: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
     """Totals of every period by ``category_id`` (``product_id`` is null) and by ``product_id`` (``category_id`` is null).
 
-    ``lines`` has ``product_id``, ``order_date``, ``quantity`` and ``line_revenue``; those of unknown products are left out.  Lines are summed
-    by day and product first; grouping sets then give both kinds of rows in one pass over that table.
+    ``lines`` has ``product_id``, ``order_date``, ``quantity`` and ``line_revenue``; those of unknown products are left out.  Lines are dealt
+    out by product, and their daily sums once more by category and name, so that all periods are summed up where their lines are.
     """
-    days = (lines.where("order_date is not null").groupBy(F.to_date("order_date").alias("day"), "product_id")
-            .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").alias("quantity"), F.sum("line_revenue").alias("revenue")))
+    sums = [F.sum(c).alias(c) for c in ("n_lines", "quantity", "revenue")]
+    sold = cut_lineage(lines.where("order_date is not null")
+                       .select(F.to_date("order_date").alias("day"), "product_id", "quantity", F.col("line_revenue").alias("revenue")))
+    rows = sold.count()
+    days = (spread(sold, rows, "product_id", rows_per_task=_DAYS_PER_TASK).groupBy("product_id", "day")
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue")))
+    names = spread(products.select("product_id", "product_name", "category_id"), rows, "product_id", rows_per_task=_DAYS_PER_TASK)
     known = categories.select("category_id", F.lit(True).alias("known"))
-    named = (days.join(products.select("product_id", "product_name", "category_id"), "product_id")
-             .join(known, "category_id", "left").withColumn("category_id", F.when(F.col("known"), F.col("category_id"))))
-    dated = with_periods(named.drop("known"), "day", grains)
-    period = [F.col("period_type"), F.col("period_start"), F.col("product_name")]
-    by_name = (dated.groupingSets([[*period, F.col("category_id")], [*period, F.col("product_id")]],
-                                  *period, F.col("category_id"), F.col("product_id"))
-               .agg(F.sum("n_lines").alias("n_lines"), F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"))
-               .where("category_id is not null or product_id is not null"))  # uncategorised lines have product rows only
-    first = F.min(F.struct((-F.col("quantity")).alias("less"), "product_name"))
-    return (by_name.groupBy(*SEGMENT_KEY)
-            .agg(F.sum("n_lines").alias("n_lines"), F.sum("quantity").cast("long").alias("total_quantity"),
-                 F.sum("revenue").cast("decimal(18,2)").alias("total_revenue"), first.alias("first"))
-            .select(*SEGMENT_KEY, period_end_of(F.col("period_type"), F.col("period_start")).alias("period_end"), "total_quantity",
-                    "total_revenue", mean_to_cents(F.col("total_revenue"), F.col("n_lines")).alias("avg_order_value"),
-                    F.col("first.product_name").alias("top_selling_product")))
+    named = days.join(names, "product_id").join(F.broadcast(known), "category_id", "left")
+
+    def summed(days: DataFrame, segment: str) -> DataFrame:
+        key = ["period_type", "period_start", segment]
+        dated = with_periods(days.select("day", segment, "product_name", "n_lines", "quantity", "revenue"), "day", grains)
+        first = F.min(F.struct((-F.col("quantity")).alias("less"), "product_name"))
+        return dated.groupBy(*key, "product_name").agg(*sums).groupBy(*key).agg(*sums, first.alias("first"))
+
+    by_category = spread(named.where("known"), rows, "category_id", "product_name", rows_per_task=_DAYS_PER_TASK)
+    revenue = F.col("revenue").cast("decimal(18,2)")
+    return (summed(by_category, "category_id").unionByName(summed(named, "product_id"), allowMissingColumns=True)
+            .select(*SEGMENT_KEY, period_end_of(F.col("period_type"), F.col("period_start")).alias("period_end"),
+                    F.col("quantity").cast("long").alias("total_quantity"), revenue.alias("total_revenue"),
+                    mean_to_cents(revenue, F.col("n_lines")).alias("avg_order_value"), F.col("first.product_name").alias("top_selling_product")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesflow import io
 from salesflow.io import read_table
-from salesflow.operators import quality, sales
+from salesflow.operators import quality, sales, segments
 from salesflow.operators.ordering import global_neighbours, global_rank
 from salesflow.plans.sales import load_lines
 
@@ -52,6 +52,7 @@ def _exchanges(df) -> list[int]:
 def order_tables(spark, monkeypatch):
     """Made-up orders of 1000 lines, more than nine tasks hold."""
     monkeypatch.setattr(io.spread, "__kwdefaults__", {"rows_per_task": 100})
+    monkeypatch.setattr(segments, "_DAYS_PER_TASK", 50)
     orders = spark.range(500).selectExpr("id as order_id", "timestamp_ntz '2024-01-01' + make_interval(0, 0, 0, cast(id as int)) as order_date")
     details = spark.range(1000).selectExpr("id div 2 as order_id", "id % 7 as product_id", "id % 5 as quantity", "cast(2 as decimal(10,2)) as unit_price",
                                            "cast(0 as decimal(3,2)) as discount")
@@ -68,6 +69,11 @@ def test_lines_meet_their_orders_in_tasks_of_the_same_size(order_tables):
     assert _exchanges(sales.order_lines(*order_tables[:2])) == [10, 10]
 
 
+def test_segment_summaries_are_summed_in_tasks_of_the_same_size(order_tables):
+    orders, details, products, categories = order_tables
+    assert 20 in _exchanges(segments.segment_summaries(sales.order_lines(orders, details), products, categories))
+
+
 def test_daily_sums_have_one_row_per_name(order_tables):
     facts = sales.daily_facts(sales.sales_lines(*order_tables))
     days = facts.groupBy("day", "kind").agg(F.count("name").alias("names"), F.sum("n_lines").alias("lines")).collect()
