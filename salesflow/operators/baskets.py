@@ -9,18 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..io import cut_lineage
+from ..io import cut_lineage, spread
 
 WIDE_ORDER = 100
 
 
 def _pairs(rows: DataFrame, holder: str, member: str) -> DataFrame:
     """``a``, ``b`` and ``n``: how many holders have both members, for each ordered pair of different members."""
+    met = rows.groupBy(holder).agg(F.count(F.lit(1)).alias("n")).agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0
     sets = rows.groupBy(holder).agg(F.array_sort(F.collect_set(member)).alias("all"))
     firsts = sets.select("all", F.posexplode("all").alias("at", "a"))
-    once = (firsts.select("a", F.explode(F.slice("all", F.col("at") + 2, F.size("all"))).alias("b"))
+    once = (spread(firsts.select("a", F.explode(F.slice("all", F.col("at") + 2, F.size("all"))).alias("b")), met, "a", "b")
             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")))
-    return once.select(F.inline(F.array(F.struct("a", "b", "n"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "n"))))
+    both = once.select(F.inline(F.array(F.struct("a", "b", "n"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "n"))))
+    return spread(both, met, "a")
 
 
 def _wide_candidates(wide: DataFrame, best: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -30,9 +32,9 @@ def _wide_candidates(wide: DataFrame, best: int) -> tuple[DataFrame, DataFrame,
     """
     groups = cut_lineage(wide.groupBy("product_id").agg(F.array_sort(F.collect_set("order_id")).alias("orders"))
                          .select("product_id", F.sha2(F.to_json("orders"), 256).alias("group"), "orders"))
-    spread = groups.dropDuplicates(["group"]).select("group", F.explode("orders").alias("order_id"))
+    held = groups.dropDuplicates(["group"]).select("group", F.explode("orders").alias("order_id"))
     own = groups.dropDuplicates(["group"]).select(F.col("group").alias("a"), F.col("group").alias("b"), F.size("orders").cast("long").alias("n"))
-    shared = cut_lineage(_pairs(spread, "order_id", "group").unionByName(own))
+    shared = cut_lineage(_pairs(held, "order_id", "group").unionByName(own))
     place = F.row_number().over(Window.partitionBy("group").orderBy("product_id"))
     firsts = groups.select("group", "product_id").withColumn("place", place).where(F.col("place") <= best + 1).drop("place")
     return groups.select("product_id", "group"), shared, firsts
@@ -44,10 +46,12 @@ def companion_products(details: DataFrame, products: DataFrame, best: int = 5, w
     Returns ``product_id``, ``companion_rank``, ``companion_id``, ``n_orders`` (holding both) and ``product_orders``.  Repeated lines
     and lines of unknown products don't count.
     """
-    bought = cut_lineage(details.select("order_id", "product_id").where("order_id is not null").distinct()
+    lines = spread(details.select("order_id", "product_id").where("order_id is not null"), details.count(), "order_id")
+    bought = cut_lineage(lines.distinct()
                          .join(products.select("product_id").distinct(), "product_id", "left_semi"))
-    widths = bought.groupBy("order_id").agg((F.count(F.lit(1)) > wide_order).alias("wide"))
-    sized = bought.join(widths, "order_id")
+    dealt = spread(bought, bought.count(), "order_id")
+    widths = dealt.groupBy("order_id").agg((F.count(F.lit(1)) > wide_order).alias("wide"))
+    sized = dealt.join(widths, "order_id")
     pairs = _pairs(sized.where("not wide"), "order_id", "product_id")
     wide = sized.where("wide")
     if not wide.isEmpty():

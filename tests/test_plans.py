@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesflow import io
 from salesflow.io import read_table
-from salesflow.operators import quality, sales, segments
+from salesflow.operators import baskets, quality, sales, segments
 from salesflow.operators.ordering import global_neighbours, global_rank
 from salesflow.plans.sales import load_lines
 
@@ -74,6 +74,12 @@ def test_segment_summaries_are_summed_in_tasks_of_the_same_size(order_tables):
     assert 20 in _exchanges(segments.segment_summaries(sales.order_lines(orders, details), products, categories))
 
 
+def test_companions_are_counted_in_tasks_of_the_same_size(order_tables):
+    _, details, products, _ = order_tables
+    found = baskets.companion_products(details, products)
+    assert 10 in _exchanges(found) and found.count() == 7 * 2
+
+
 def test_daily_sums_have_one_row_per_name(order_tables):
     facts = sales.daily_facts(sales.sales_lines(*order_tables))
     days = facts.groupBy("day", "kind").agg(F.count("name").alias("names"), F.sum("n_lines").alias("lines")).collect()
