@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import line_revenue, mean_to_cents
 from ..functions.periods import GRAINS, MONTHLY, period_end_of, with_periods
-from ..io import cut_lineage, spread
+from ..io import cut_lineage, look_up, spread
 
 KEY = ["period_type", "period_start"]
 NAMES = ("category_name", "product_name")
@@ -40,8 +40,7 @@ def sales_lines(orders: DataFrame, details: DataFrame, products: DataFrame, cate
     """
     p = products.select("product_id", "product_name", "category_id")
     c = categories.select("category_id", "category_name")
-    return (order_lines(orders, details, keep)
-            .join(p, "product_id", "left")
+    return (look_up(order_lines(orders, details, keep), details.count(), p, "product_id")
             .join(c, "category_id", "left")
             .select("order_id", "order_date", "product_id", "product_name", "category_id", "category_name",
                     "quantity", "unit_price", "line_revenue", *keep))

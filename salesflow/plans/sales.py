@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.periods import DAILY, GRAINS, MONTHLY, QUARTERLY, YEARLY
-from ..io import read_table
+from ..io import look_up, read_table
 from ..operators import analysis, history, sales, summaries as summ
 
 # Fixed parameters of the stored-summary jobs, as the jobs are scheduled.
@@ -51,8 +51,8 @@ def period_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_product(spark: SparkSession, folder: str) -> DataFrame:
     t = partial(read_table, spark, folder)
-    lines = sales.order_lines(t("sales_orders"), t("order_details")).join(
-        t("products").select("product_id", "product_name"), "product_id")
+    lines = look_up(sales.order_lines(t("sales_orders"), t("order_details")), t("order_details").count(),
+                    t("products").select("product_id", "product_name"), "product_id", "inner")
     return sales.top_product(lines)
 
 
@@ -142,8 +142,8 @@ def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_products_monthly(spark: SparkSession, folder: str) -> DataFrame:
     t = partial(read_table, spark, folder)
-    lines = sales.order_lines(t("sales_orders"), t("order_details")).join(
-        t("products").select("product_id", "product_name"), "product_id")
+    lines = look_up(sales.order_lines(t("sales_orders"), t("order_details")), t("order_details").count(),
+                    t("products").select("product_id", "product_name"), "product_id", "inner")
     return analysis.top_products_monthly(lines, phi=0.01)
 
 
@@ -167,8 +167,8 @@ def customer_monthly_orders(spark: SparkSession, folder: str) -> DataFrame:
 def supplier_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     t = partial(read_table, spark, folder)
     sup = t("suppliers").select("supplier_id", F.lit(True).alias("_known"))
-    lines = (sales.order_lines(t("sales_orders"), t("order_details"))
-             .join(t("products").select("product_id", "supplier_id"), "product_id", "left")
+    lines = (look_up(sales.order_lines(t("sales_orders"), t("order_details")), t("order_details").count(),
+                     t("products").select("product_id", "supplier_id"), "product_id")
              .join(sup, "supplier_id", "left")
              .withColumn("supplier_id", F.when(F.col("_known"), F.col("supplier_id"))))
     return analysis.supplier_monthly_revenue(lines)

@@ -69,6 +69,16 @@ def test_lines_meet_their_orders_in_tasks_of_the_same_size(order_tables):
     assert _exchanges(sales.order_lines(*order_tables[:2])) == [10, 10]
 
 
+def test_lines_are_not_sorted_to_find_their_products(order_tables, monkeypatch):
+    few = sales.sales_lines(*order_tables).collect()
+    monkeypatch.setattr(io.look_up, "__kwdefaults__", {"rows_per_task": 100})
+    assert "BroadcastHashJoin [product_id" in _plan(sales.sales_lines(*order_tables))
+    monkeypatch.setattr(io, "_BROADCAST_ROWS", 6)
+    many = sales.sales_lines(*order_tables)
+    assert "ShuffledHashJoin [product_id" in _plan(many) and _exchanges(many) == [10] * 4
+    assert sorted(many.collect()) == sorted(few)
+
+
 def test_segment_summaries_are_summed_in_tasks_of_the_same_size(order_tables):
     orders, details, products, categories = order_tables
     assert 20 in _exchanges(segments.segment_summaries(sales.order_lines(orders, details), products, categories))
