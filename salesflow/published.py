@@ -38,14 +38,24 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame | Non
     return None if slices is None else spark.read.parquet(*[f"{root}/{name}/{s}" for s in slices])
 
 
+def write_slice(df: DataFrame, root: str, name: str) -> tuple[str, DataFrame]:
+    """Write ``df`` as a slice of table ``name`` that no commit names yet; returns the slice's name and its rows."""
+    part = uuid.uuid4().hex
+    df.write.parquet(f"{root}/{name}/{part}")
+    return part, df.sparkSession.read.parquet(f"{root}/{name}/{part}")
+
+
 def publish(spark: SparkSession, root: str, replaced: Mapping[str, DataFrame] | None = None,
-            added: Mapping[str, DataFrame] | None = None) -> int:
-    """Write whole new tables and rows added to tables under ``root``, then commit them together; returns the commit's number."""
+            added: Mapping[str, DataFrame] | None = None, written: Mapping[str, str] | None = None) -> int:
+    """Write whole new tables and rows added to tables under ``root``, then commit them together; returns the commit's number.
+
+    ``written`` names whole new tables that are on disk already, each by its slice (see ``write_slice``).
+    """
     version, slices = _latest(spark, root)
+    slices |= {name: [part] for name, part in (written or {}).items()}
     for frames, keeps in ((replaced or {}, False), (added or {}, True)):
         for name, df in frames.items():
-            part = uuid.uuid4().hex
-            df.write.parquet(f"{root}/{name}/{part}")
+            part, _ = write_slice(df, root, name)
             slices[name] = [*(slices.get(name, []) if keeps else []), part]
     rows = [(name, i, part) for name, parts in slices.items() for i, part in enumerate(parts)]
     spark.createDataFrame(rows, _SLICES).coalesce(1).write.json(f"{root}/commits/version={version + 1}")

@@ -9,7 +9,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from salesflow.io import read_table
+from salesflow.io import cut_lineage, read_table
+from salesflow.operators import sales as sold, segments
 from salesflow.plans import catalog, ingest, inventory, runs, sales
 from salesflow.published import publish, read_published
 from tests.compare import assert_same_rows
@@ -169,3 +170,15 @@ def test_nightly_run_publishes_everything_once(spark, folder, out):
     again = runs.run_night(spark, folder, out).collect()
     assert all(r["n_added"] == r["n_changed"] == r["n_removed"] == 0 for r in again), again
     assert read_published(spark, out, "sales_summaries").exceptAll(summaries).isEmpty()
+
+
+def test_nightly_run_writes_large_tables_once(spark, folder, out, monkeypatch):
+    staged = []
+    monkeypatch.setattr(runs, "cut_lineage", lambda df: staged.append(set(df.columns)) or cut_lineage(df))
+    few = read_table(spark, folder, "change_feed").orderBy("seq").limit(5)
+    runs.run_night(spark, _folder_with(folder, change_feed=few, product_requests=read_table(spark, folder, "product_requests").where("false")), out)
+    assert staged and not [c for c in staged if {"order_id", "status"} <= c or {"period_type", "product_id"} <= c]
+    orders, products, stored = (read_published(spark, out, n) for n in ("sales_orders", "products", "sales_summaries"))
+    want = segments.segment_summaries(sold.order_lines(orders, read_table(spark, folder, "order_details")), products, read_table(spark, folder, "product_categories"))
+    got = stored.where("category_id is not null or product_id is not null").select(want.columns)
+    assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()
