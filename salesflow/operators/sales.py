@@ -82,9 +82,13 @@ def period_totals(lines: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame
 
 
 def _top(facts: DataFrame, kind: str, out_col: str, grains: Sequence[str]) -> DataFrame:
-    """Per period, the name of that kind with the largest summed quantity; ties go to the smallest name."""
-    per_name = (with_periods(facts.where((F.col("kind") == kind) & F.col("name").isNotNull())
-                             .select("day", "name", "total_quantity"), "day", grains)
+    """Per period, the name of that kind with the largest summed quantity; ties go to the smallest name.
+
+    ``facts`` are counted first, so they should be stored.  A name has at most one of them a day, so tasks that share out the
+    names get about as many sums each.
+    """
+    named = facts.where((F.col("kind") == kind) & F.col("name").isNotNull()).select("day", "name", "total_quantity")
+    per_name = (with_periods(spread(named, named.count() * len(grains), "name"), "day", grains)
                 .groupBy(*KEY, "name").agg(F.sum("total_quantity").alias("q")))
     best = per_name.groupBy(*KEY).agg(F.min(F.struct((-F.col("q")).alias("nq"), F.col("name").alias("n"))).alias("b"))
     return best.select(*KEY, F.col("b.n").alias(out_col), (-F.col("b.nq")).cast("long").alias("top_quantity"))
@@ -92,12 +96,12 @@ def _top(facts: DataFrame, kind: str, out_col: str, grains: Sequence[str]) -> Da
 
 def top_product(lines: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
     """Best-selling product name by quantity per period (known products; same names merge)."""
-    return _top(daily_facts(lines, ["product_name"]), "product_name", "top_selling_product", grains)
+    return _top(cut_lineage(daily_facts(lines, ["product_name"])), "product_name", "top_selling_product", grains)
 
 
 def top_category(lines: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
     """Best-selling category name by quantity per period, over categorised products only."""
-    return _top(daily_facts(lines, ["category_name"]), "category_name", "top_selling_category", grains)
+    return _top(cut_lineage(daily_facts(lines, ["category_name"])), "category_name", "top_selling_category", grains)
 
 
 def summaries_from_facts(facts: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:

@@ -79,6 +79,17 @@ def test_lines_are_not_sorted_to_find_their_products(order_tables, monkeypatch):
     assert sorted(many.collect()) == sorted(few)
 
 
+def test_names_are_summed_in_tasks_of_the_same_size(order_tables, spark):
+    orders, details, _, categories = order_tables
+    products = spark.range(7).selectExpr("id as product_id", "concat('p', id) as product_name", "id % 2 as category_id")
+    orders = orders.selectExpr("order_id", "order_date + make_interval(0, 0, 0, cast(order_id as int)) as order_date")
+    lines = sales.sales_lines(orders, details, products, categories)
+    top = sales.top_product(lines)
+    # Two lines of different products on every other day: 1000 sums a grain.
+    assert _exchanges(top)[-1:] == [40] and _exchanges(sales.summaries(lines, ["MONTHLY"])).count(10) == 2
+    assert top.where("period_type = 'DAILY'").count() == 500
+
+
 def test_segment_summaries_are_summed_in_tasks_of_the_same_size(order_tables):
     orders, details, products, categories = order_tables
     assert 20 in _exchanges(segments.segment_summaries(sales.order_lines(orders, details), products, categories))
