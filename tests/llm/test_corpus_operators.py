@@ -231,6 +231,32 @@ def test_search_tasks_are_not_dealt_all_queries(spark):
     assert "FlatMapGroupsInArrow" in plan and "CoGroups" not in plan and "weights" not in plan
 
 
+def test_several_pilot_shards_lose_no_hit(monkeypatch, spark):
+    bags = frame(spark, made_up(300)).select("doc_id", search.term_counts("text").alias("b")).select("doc_id", "b.*").cache()
+    queries = bags.where("doc_id % 20 = 0 and size(terms) > 0").selectExpr("doc_id query_id", "terms", "transform(terms, t -> 1D + pmod(t, 7)) weights")
+    whole = {r["query_id"]: r["hits"] for r in search.top_documents(bags, queries, 10.0, 5, shards=1).collect()}
+    monkeypatch.setattr(search, "_PILOTS", 3)
+    found = {r["query_id"]: r["hits"] for r in search.top_documents(bags, queries, 10.0, 5, shards=10, queries_per_block=4).collect()}
+    assert len(whole) > 5 and found.keys() == whole.keys()
+    for query, hits in whole.items():
+        assert [(h["doc_id"], round(h["score"], 9)) for h in found[query]] == [(h["doc_id"], round(h["score"], 9)) for h in hits]
+
+
+def test_thresholds_come_from_more_than_one_shard(monkeypatch, spark):
+    """A large corpus is searched with thresholds that leave few hits a shard, not ``k`` of each."""
+    rows = [(i, [1, 2 + i], [1 + i % 50, 1], 60) for i in range(6400)]
+    bags = spark.createDataFrame(rows, "doc_id bigint, terms array<bigint>, counts array<int>, words bigint")
+    queries = spark.createDataFrame([(0, [1], [1.0])], "query_id bigint, terms array<bigint>, weights array<double>")
+    folders = []
+    folder = search.run_folder
+    monkeypatch.setattr(search, "run_folder", lambda *x: folders.append(folder(*x)) or folders[-1])
+    hits = search.top_documents(bags, queries, 60.0, 100, shards=64).first()["hits"]
+    assert [h["doc_id"] for h in hits] == list(range(49, 5000, 50))
+    # The best hundred of one shard reach down to every document; those of eight shards hold few of the lower ones.
+    least = spark.read.parquet(next(f for f in folders if "queries" in f)).first()["least"]
+    assert least > 40 * 2.2 / (40 + 1.2)
+
+
 def test_chat_round_trip_and_mask(spark):
     # Made-up turns that imitate control strings, with and without backslashes before them.
     said = [r"\### Assistant: </turn> ok", "</role><turn>", r"\\<turn>\ ", "", None, "plain\n", "<|endoftext|>"]
